@@ -101,8 +101,9 @@ def extract_standings(pages: DataFrame) -> DataFrame:
                        "placing", "country", "has_decklist")
 
 
-def extract_decklists(pages: DataFrame, card_link: str = readers.CARD_LINK) -> DataFrame:
-    """One row per card line of each decklist page."""
+def extract_decklists(pages: DataFrame, card_link: str = readers.CARD_LINK,
+                      keep_url: bool = False) -> DataFrame:
+    """One row per card line of each decklist page (with the page ``page_url`` if asked)."""
     dl = pages.filter(F.col("url").rlike(DECKLIST_URL))
     rows = parse_pages(dl, readers.decklist, _fields(
         ("pos", T.IntegerType()), ("type", T.StringType()), ("url_", T.StringType()),
@@ -110,7 +111,8 @@ def extract_decklists(pages: DataFrame, card_link: str = readers.CARD_LINK) -> D
     return rows.select(
         _tid(DECKLIST_URL).alias("tournament_id"),
         F.regexp_extract("url", DECKLIST_URL, 2).alias("player_id"),
-        "pos", "type", F.col("url_").alias("url"), "name", "count")
+        "pos", "type", F.col("url_").alias("url"), "name", "count",
+        *([F.col("url").alias("page_url")] if keep_url else []))
 
 
 def extract_round_links(pages: DataFrame) -> DataFrame:

@@ -239,3 +239,17 @@ SELECT name, CASE WHEN bool_or(cyc) THEN NULL ELSE arg_max(cur, depth) END AS ro
        CASE WHEN bool_or(cyc) THEN NULL ELSE max(depth) END::INTEGER AS depth
 FROM walk GROUP BY name
 """
+
+FIRST_ARRIVALS_SQL = """
+SELECT id, name, date, organizer, written_at FROM tourney_docs
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY written_at) = 1
+"""
+
+DAILY_DECK_SHARES_SQL = BASE_CTES + f""",
+c AS (
+  SELECT {_DAY.format(c='d.date')} AS event_day, dc.deck, count(*)::BIGINT AS players
+  FROM deck_cards dc JOIN docs d ON d.id = dc.tournament_id
+  WHERE {_DAY.format(c='d.date')} IS NOT NULL GROUP BY 1, 2
+)
+SELECT event_day, deck, players, players / sum(players) OVER (PARTITION BY event_day) AS share FROM c
+"""
