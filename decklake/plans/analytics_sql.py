@@ -253,3 +253,30 @@ c AS (
 )
 SELECT event_day, deck, players, players / sum(players) OVER (PARTITION BY event_day) AS share FROM c
 """
+
+# Exact versions of the approximate reports, for checking their error bounds.
+EXACT_DISTINCT_PLAYERS_MONTHLY_SQL = BASE_CTES + """
+SELECT substring(d.date, 1, 7) AS month, count(DISTINCT u.p.id)::DOUBLE AS distinct_players
+FROM docs d, unnest(d.players) AS u(p)
+WHERE regexp_full_match(substring(d.date, 1, 7), '\\d{4}-(0[1-9]|1[0-2])')
+GROUP BY 1
+"""
+
+EXACT_CARD_LINE_COUNTS_SQL = BASE_CTES + """
+SELECT card_name, count(*)::DOUBLE AS lines FROM lines GROUP BY card_name
+"""
+
+TOURNAMENT_SIZES_SQL = BASE_CTES + "SELECT len(players) AS size FROM docs"
+
+BRUTE_FORCE_SIMILAR_SETS_SQL = BASE_CTES + """,
+sets AS (
+  SELECT DISTINCT array_to_string(list_sort(list_distinct(list_filter(list_transform(u.p.decklist, lambda l: l.url), lambda x: x IS NOT NULL))), ' ') AS k,
+         list_sort(list_distinct(list_filter(list_transform(u.p.decklist, lambda l: l.url), lambda x: x IS NOT NULL))) AS s
+  FROM docs d, unnest(d.players) AS u(p)
+  WHERE len(list_filter(list_transform(u.p.decklist, lambda l: l.url), lambda x: x IS NOT NULL)) > 0
+)
+SELECT a.k AS set_a, b.k AS set_b,
+       len(list_intersect(a.s, b.s)) / len(list_distinct(list_concat(a.s, b.s))) AS jaccard
+FROM sets a JOIN sets b ON a.k < b.k
+WHERE len(list_intersect(a.s, b.s)) * 5 >= len(list_distinct(list_concat(a.s, b.s))) * 4
+"""
