@@ -280,3 +280,4 @@ SELECT a.k AS set_a, b.k AS set_b,
 FROM sets a JOIN sets b ON a.k < b.k
 WHERE len(list_intersect(a.s, b.s)) * 5 >= len(list_distinct(list_concat(a.s, b.s))) * 4
 """
+
