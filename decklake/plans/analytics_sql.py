@@ -281,3 +281,8 @@ FROM sets a JOIN sets b ON a.k < b.k
 WHERE len(list_intersect(a.s, b.s)) * 5 >= len(list_distinct(list_concat(a.s, b.s))) * 4
 """
 
+
+NEWEST_DOCUMENTS_SQL = """
+SELECT id, name, date, organizer, format, nb_players, players, matches, written_at FROM tourney_docs
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY written_at DESC) = 1
+"""

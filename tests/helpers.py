@@ -24,17 +24,19 @@ def _norm(v, digits: int):
         return round(v, digits)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x, digits)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
     if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(sorted((k, _norm(x, digits)) for k, x in v.asDict().items()))
     return v
 
 
 def rows_of_spark(df, digits: int = 9) -> Counter:
-    return Counter(tuple(_norm(x, digits) for x in r) for r in df.collect())
+    return Counter(tuple(_norm(x, digits) for x in tuple(r)) for r in df.collect())
 
 
 def rows_of_sql(sql: str, folder: str, digits: int = 9) -> Counter:
