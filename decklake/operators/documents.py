@@ -4,27 +4,51 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from decklake.functions.sizing import MAX_BROADCAST_ROWS
 
-def latest_documents(docs: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Keep, per tournament id, the document with the greatest ``written_at``.
 
-    Rows equal in (id, written_at) are exact copies, so any one of them is kept.
-    ``columns`` prunes the documents before the shuffle by id; pass the same
-    list from every branch of a plan so that Spark reuses one exchange.
-    The result is hash-partitioned by ``id``, which later per-tournament
-    aggregates reuse without another shuffle.
-    """
-    if columns is not None:
-        keep = list(dict.fromkeys(["id", "written_at", *columns]))
-        docs = docs.select(*keep)
+def _window_latest(docs: DataFrame) -> DataFrame:
     w = Window.partitionBy("id").orderBy(F.col("written_at").desc())
     return (docs.withColumn("_version", F.row_number().over(w))
             .filter(F.col("_version") == 1).drop("_version"))
 
 
+def latest_documents(docs: DataFrame, columns: Sequence[str] | None = None,
+                     max_repeated: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Keep, per tournament id, the document with the greatest ``written_at``.
+
+    Rows equal in (id, written_at) are exact copies, so any one is kept.
+    Almost every id has a single row, so the documents themselves are not
+    shuffled: a light aggregation over (id, written_at, file position) finds
+    the ids with several rows and the position of each one's winning row;
+    that list, when within ``max_repeated`` rows, is broadcast and the
+    documents are filtered in one scan. Without file positions (documents
+    not read from files) or beyond the bound, a window by id does the work.
+    ``columns`` prunes the documents to what the caller needs.
+    """
+    cols = list(dict.fromkeys(["id", "written_at", *columns])) if columns is not None else docs.columns
+    try:
+        located = docs.select(*cols, F.col("_metadata.file_path").alias("_file"),
+                              F.col("_metadata.row_index").alias("_row"))
+    except AnalysisException:
+        return _window_latest(docs.select(*cols))
+    keys = located.select("id", "written_at", "_file", "_row")
+    winners = (keys.groupBy("id")
+               .agg(F.count(F.lit(1)).alias("_n"),
+                    F.max(F.struct("written_at", "_file", "_row")).alias("_w"))
+               .filter(F.col("_n") > 1)
+               .select("id", F.col("_w._file").alias("_wfile"), F.col("_w._row").alias("_wrow")))
+    if winners.limit(max_repeated + 1).count() > max_repeated:
+        return _window_latest(docs.select(*cols))
+    tagged = located.join(F.broadcast(winners), "id", "left")
+    keep = F.col("_wfile").isNull() | ((F.col("_file") == F.col("_wfile")) & (F.col("_row") == F.col("_wrow")))
+    return tagged.filter(keep).select(*cols)
+
+
 def first_catalog_cards(catalog: DataFrame) -> DataFrame:
     """Keep, per ``full_url``, the catalog row with the smallest export ``pos``."""
     w = Window.partitionBy("full_url").orderBy(F.col("pos").asc())

@@ -71,9 +71,13 @@ def stage_decklists(docs: DataFrame) -> DataFrame:
 
 def _first_result_per_player(results: str) -> F.Column:
     # Drop an entry when an earlier entry of the same match names the same player.
-    return F.expr(
+    # Most matches name distinct players, so the pairwise check runs only when
+    # the distinct count shows a repeat (or a missing id).
+    dedup = F.expr(
         f"filter({results}, (r, i) -> NOT exists(slice({results}, 1, i), "
         f"p -> p.player_id <=> r.player_id))")
+    ids = F.col(results).getField("player_id")
+    return F.when(F.size(F.array_distinct(ids)) == F.size(results), F.col(results)).otherwise(dedup)
 
 
 def match_rows(docs: DataFrame) -> DataFrame:

@@ -100,19 +100,22 @@ def pair_matchups(results: DataFrame, match_key: Sequence[str] = ("tournament_id
 
     For each winner row, one row per loser row of the same match (or one row
     with a null ``deck2`` when the match has none), and the same from the
-    losers' side. Both joins are left joins keyed by the match, so decks
-    whose opponent has no deck are kept.
+    losers' side. The decided rows of one match (a handful) are gathered
+    into a winners list and a losers list, and the pairs come from plain
+    generators over those lists: one aggregation, no self-join.
     """
     key = list(match_key)
-    winners = results.filter(F.col("winner_looser") == "Winner").select(*key, F.col("deck").alias("_w"))
-    losers = results.filter(F.col("winner_looser") == "Looser").select(*key, F.col("deck").alias("_l"))
-    from_winner = winners.join(losers, key, "left").select(
-        *key, F.col("_w").alias("deck1"), F.col("_l").alias("deck2"),
-        F.lit(1).alias("win_deck1"), F.lit(0).alias("loss_deck1"))
-    from_loser = losers.join(winners, key, "left").select(
-        *key, F.col("_l").alias("deck1"), F.col("_w").alias("deck2"),
-        F.lit(0).alias("win_deck1"), F.lit(1).alias("loss_deck1"))
-    return from_winner.unionByName(from_loser)
+    label = F.col("winner_looser")
+    per_match = results.groupBy(*key).agg(
+        F.collect_list(F.when(label == "Winner", F.col("deck"))).alias("w"),
+        F.collect_list(F.when(label == "Looser", F.col("deck"))).alias("l"))
+    sides = per_match.select(*key, F.explode(F.array(
+        F.struct(F.lit(1).alias("win"), F.col("w").alias("own"), F.col("l").alias("other")),
+        F.struct(F.lit(0).alias("win"), F.col("l").alias("own"), F.col("w").alias("other")),
+    )).alias("s"))
+    return (sides.select(*key, "s.win", F.explode("s.own").alias("deck1"), "s.other")
+            .select(*key, "deck1", F.explode_outer("other").alias("deck2"),
+                    F.col("win").alias("win_deck1"), (1 - F.col("win")).alias("loss_deck1")))
 
 
 def matchup_stats(matchups: DataFrame, by: Sequence[str] = ("tournament_id",)) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from decklake.operators import staging as st
 from decklake.operators import warehouse as wh
 from decklake.operators.documents import first_catalog_cards, latest_documents
+from decklake.session import checkpoint_dir
 from decklake.sources.tables import read_catalog, read_documents
 
 # Columns the deck and match jobs need; one shared list lets Spark reuse a
@@ -21,9 +22,20 @@ GAME_COLUMNS = ["players", "matches"]
 HEADER_COLUMNS = ["name", "date", "organizer", "format", "nb_players"]
 
 
-def documents(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
-    """Latest version of each tournament document, pruned to ``columns``."""
-    return latest_documents(read_documents(spark, folder), columns)
+def documents(spark: SparkSession, folder: str, columns: list[str] | None = None,
+              materialize: bool = False) -> DataFrame:
+    """Latest version of each tournament document, pruned to ``columns``.
+
+    With ``materialize`` the deduplicated documents are checkpointed once
+    (keeping their partitioning by id), for jobs that read them in several
+    branches: every branch then scans the checkpoint instead of repeating
+    the shuffle.
+    """
+    docs = latest_documents(read_documents(spark, folder), columns)
+    if materialize:
+        checkpoint_dir(spark)
+        docs = docs.checkpoint(eager=True)
+    return docs
 
 
 def cards(spark: SparkSession, folder: str) -> DataFrame:
