@@ -2,7 +2,7 @@
 
 Rows live in hash buckets of the id. A merge rewrites only the buckets its
 batch touches, into new folders, then publishes a new manifest (bucket ->
-folder) by an atomic pointer switch. Readers always see one complete
+folder) as the newest pointer; old versions stay in place. Readers always see one complete
 version, before or after a merge; the newest ``written_at`` per id wins,
 and re-applying a batch gives the same content.
 """
@@ -16,9 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from decklake import schemas
-from decklake.sources.fsutil import exists, read_text, write_text_atomic
-
-_POINTER = "CURRENT"
+from decklake.sources.fsutil import current, publish, read_text, write_text
 
 
 def _bucket(buckets: int) -> F.Column:
@@ -26,10 +24,10 @@ def _bucket(buckets: int) -> F.Column:
 
 
 def _manifest(spark: SparkSession, root: str) -> dict:
-    pointer = f"{root.rstrip('/')}/{_POINTER}"
-    if not exists(spark, pointer):
+    name = current(spark, root)
+    if name is None:
         return {"buckets": None, "folders": {}}
-    return json.loads(read_text(spark, read_text(spark, pointer).strip()))
+    return json.loads(read_text(spark, name))
 
 
 def read_document_table(spark: SparkSession, root: str) -> DataFrame:
@@ -62,5 +60,5 @@ def merge_documents(batch: DataFrame, root: str, buckets: int = 16) -> None:
     for b in touched:
         folders[str(b)] = f"{version}/bucket={b}"
     name = f"{root.rstrip('/')}/manifests/{uuid.uuid4().hex}.json"
-    write_text_atomic(spark, name, json.dumps({"buckets": buckets, "folders": folders}))
-    write_text_atomic(spark, f"{root.rstrip('/')}/{_POINTER}", name)
+    write_text(spark, name, json.dumps({"buckets": buckets, "folders": folders}))
+    publish(spark, root, name)

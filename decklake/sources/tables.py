@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from decklake import schemas
+from decklake.sources.fsutil import current
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,7 +45,12 @@ def read_documents_json(spark: SparkSession, path: str, multi_line: bool = True)
 
 
 def read_card_export_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read a card export written as JSON Lines with a ``pos`` column."""
+    """Read a card export written as JSON Lines with a ``pos`` column.
+
+    ``path`` may be an export folder kept by
+    :func:`decklake.sources.sinks.write_card_export`, whose newest version is read.
+    """
+    path = current(spark, path) or path
     return (spark.read.schema(schemas.CARD_EXPORT).option("mode", "FAILFAST").json(path)
             .filter(F.col("full_url").isNotNull()))
 

@@ -16,7 +16,7 @@ from decklake.operators import assemble as asm
 from decklake.operators import extract as ex
 from decklake.sources.tables import read_documents
 from decklake.streaming.jobs import _work_dir, page_stream, table_source
-from decklake.streaming.versioned import VERSIONS, current_rows, run_versioned_stream
+from decklake.streaming.versioned import current_rows, present_keys, run_versioned_stream
 
 _FACT = ("url", "fact", "id", "page", "pos", "current", "max", "tournament_id", "player_id",
          "has_decklist", "link")
@@ -62,7 +62,7 @@ def run_frontier(spark: SparkSession, source: str, out: str, checkpoint: str,
 
 def current_frontier(spark: SparkSession, out: str, stored_docs: DataFrame) -> DataFrame:
     """The frontier implied by all fetches processed so far."""
-    present = spark.read.parquet(f"{out}/{VERSIONS}").select("url").distinct()
+    present = present_keys(spark, out, "url")
     facts = current_rows(spark, out, "url")
     return asm.frontier(
         present,

@@ -2,20 +2,25 @@
 
 Each micro-batch (``foreachBatch``) reduces its records to the newest
 version per key, computes that version's contribution with the ordinary
-batch operators, and writes two things under ``batch=<id>``: the
-contribution rows and one version record per key. A replayed batch
-overwrites its own folder, so the output is exactly-once. Reading keeps, per
-key, the newest version (first batch among exact copies); a newer version
-with no rows therefore also removes the key's older rows.
+batch operators, and writes two things under ``batch=<id>/attempt=<uuid>``:
+the contribution rows and one version record per key. A replayed batch
+writes a new attempt beside any earlier one; readers take, per batch, the
+first committed attempt, so the output is exactly-once without deleting
+anything. Reading keeps, per key, the newest version (earliest batch among
+exact copies); a newer version with no rows therefore also removes the
+key's older rows.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from decklake.sources.fsutil import child_dirs, committed
+
 VERSIONS = "versions"
 ROWS = "rows"
 
@@ -34,13 +39,15 @@ def run_versioned_stream(stream: DataFrame, key: str, version: str, out: str, ch
     Returns the started query (already finished when ``trigger_once``).
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
+        attempt = f"batch={batch_id}/attempt={uuid.uuid4().hex}"
         newest = newest_per_key(batch, key, version).persist()
         try:
-            (newest.select(key, F.col(version).alias("_version"))
-             .write.mode("overwrite").parquet(f"{out}/{VERSIONS}/batch={batch_id}"))
             rows = contribute(newest).join(
                 newest.select(key, F.col(version).alias("_version")), key)
-            rows.write.mode("overwrite").parquet(f"{out}/{ROWS}/batch={batch_id}")
+            rows.write.parquet(f"{out}/{ROWS}/{attempt}")
+            # The version records go last: a batch counts once both are written.
+            (newest.select(key, F.col(version).alias("_version"))
+             .write.parquet(f"{out}/{VERSIONS}/{attempt}"))
         finally:
             newest.unpersist()
 
@@ -52,12 +59,33 @@ def run_versioned_stream(stream: DataFrame, key: str, version: str, out: str, ch
     return query
 
 
+def _chosen_attempts(spark: SparkSession, out: str) -> list[str]:
+    """Per batch, the first attempt whose rows and version records are both committed."""
+    chosen = []
+    for b in child_dirs(spark, f"{out}/{VERSIONS}"):
+        for a in child_dirs(spark, f"{out}/{VERSIONS}/{b}"):
+            if committed(spark, f"{out}/{VERSIONS}/{b}/{a}") and committed(spark, f"{out}/{ROWS}/{b}/{a}"):
+                chosen.append(f"{b}/{a}")
+                break
+    return chosen
+
+
 def current_rows(spark: SparkSession, out: str, key: str) -> DataFrame:
     """Rows of the newest version of every key, as of the batches written so far."""
-    versions = spark.read.parquet(f"{out}/{VERSIONS}")
+    chosen = _chosen_attempts(spark, out)
+    versions = (spark.read.option("basePath", f"{out}/{VERSIONS}")
+                .parquet(*[f"{out}/{VERSIONS}/{c}" for c in chosen]))
     w = Window.partitionBy(key).orderBy(F.col("_version").desc(), F.col("batch").asc())
     best = (versions.withColumn("_rn", F.row_number().over(w))
             .filter("_rn = 1").select(key, "batch"))
-    rows = spark.read.parquet(f"{out}/{ROWS}")
-    chosen = rows.join(best, [key, "batch"], "left_semi")
-    return chosen.drop("batch", "_version")
+    rows = (spark.read.option("basePath", f"{out}/{ROWS}")
+            .parquet(*[f"{out}/{ROWS}/{c}" for c in chosen]))
+    chosen_rows = rows.join(best, [key, "batch"], "left_semi")
+    return chosen_rows.drop("batch", "attempt", "_version")
+
+
+def present_keys(spark: SparkSession, out: str, key: str) -> DataFrame:
+    """Every key that has at least one processed version."""
+    chosen = _chosen_attempts(spark, out)
+    return (spark.read.option("basePath", f"{out}/{VERSIONS}")
+            .parquet(*[f"{out}/{VERSIONS}/{c}" for c in chosen]).select(key).distinct())

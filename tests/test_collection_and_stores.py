@@ -61,3 +61,16 @@ def test_warehouse_rerun_replaces_tables_together(spark):
     for table in ("wrk_tournaments", "wrk_decklists", "wrk_match_results", "tcg_cards", "dwh_cards",
                   "decks", "deck_link", "quarantine"):
         assert read_warehouse_table(spark, target, table).columns
+
+
+def test_card_export_round_trip(spark):
+    from decklake.plans import collection_jobs as cj
+    from decklake.sources.tables import read_card_export_json
+
+    folder = data_dir("sf0.001")
+    path = os.path.join(tempfile.mkdtemp(prefix="export-test-"), "cards")
+    written = cr.run_card_export(spark, folder, path)
+    cr.run_card_export(spark, folder, path)
+    back = read_card_export_json(spark, path).select(*written.columns)
+    assert rows_of_spark(back.withColumn("pos", back["pos"].cast("int"))) == rows_of_spark(
+        cj.extract_cards(spark, folder))
