@@ -92,17 +92,19 @@ def combine_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 def assemble_tournaments(spark: SparkSession, folder: str) -> DataFrame:
     """Nested documents of complete tournaments."""
-    return asm.assemble_tournaments(present(spark, folder))
+    return asm.assemble_tournaments(asm.parse_present_pages(present(spark, folder)))
 
 
 def collect_tournaments(spark: SparkSession, folder: str) -> DataFrame:
     """Documents of new complete tournaments (not yet in the document store)."""
-    return asm.collect_tournaments(present(spark, folder), read_documents(spark, folder))
+    return asm.collect_tournaments(asm.parse_present_pages(present(spark, folder)),
+                                   read_documents(spark, folder))
 
 
 def missing_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Pages still needed to collect the new tournaments."""
-    return asm.missing_pages(present(spark, folder), read_documents(spark, folder))
+    return asm.missing_pages(asm.parse_present_pages(present(spark, folder)),
+                             read_documents(spark, folder))
 
 
 def collect_cards(spark: SparkSession, folder: str) -> DataFrame:
