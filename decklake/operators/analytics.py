@@ -248,7 +248,8 @@ def deck_lifespan(docs: DataFrame, cards: DataFrame) -> DataFrame:
 def card_inclusion_rates(docs: DataFrame, cards: DataFrame) -> DataFrame:
     """Share of decklists including each catalog card name, and average copies."""
     lists = player_entries(docs).filter(F.size("decklist") > 0)
-    total = lists.agg(F.count(F.lit(1)).alias("_all"))
+    # One number: the count of all decklists, used as the share's denominator.
+    total = lists.count()
     lines = lists.select("tournament_id", "player_pos", F.explode("decklist").alias("l")).select(
         "tournament_id", "player_pos", F.col("l.url").alias("url"), F.col("l.count").alias("n"))
     names = broadcast_if_small(cards.select(F.col("full_url").alias("url"), F.col("name").alias("card_name")))
@@ -257,9 +258,9 @@ def card_inclusion_rates(docs: DataFrame, cards: DataFrame) -> DataFrame:
                 .agg(F.sum("n").alias("copies")))
     per_name = per_list.groupBy("card_name").agg(F.count(F.lit(1)).alias("decklists"),
                                                  F.avg("copies").alias("avg_copies"))
-    return (per_name.crossJoin(F.broadcast(total))
-            .select("card_name", "decklists", (F.col("decklists") / F.col("_all")).alias("share"),
-                    "avg_copies"))
+    return per_name.select("card_name", "decklists",
+                           (F.col("decklists") / F.lit(float(total) if total else None)).alias("share"),
+                           "avg_copies")
 
 
 def _best_placing(docs: DataFrame) -> DataFrame:
