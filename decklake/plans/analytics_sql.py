@@ -277,7 +277,7 @@ sets AS (
 )
 SELECT a.k AS set_a, b.k AS set_b,
        len(list_intersect(a.s, b.s)) / len(list_distinct(list_concat(a.s, b.s))) AS jaccard
-FROM sets a JOIN sets b ON a.k < b.k
+FROM sets a JOIN sets b ON a.k < b.k AND len(b.s) * 5 >= len(a.s) * 4 AND len(a.s) * 5 >= len(b.s) * 4
 WHERE len(list_intersect(a.s, b.s)) * 5 >= len(list_distinct(list_concat(a.s, b.s))) * 4
 """
 
