@@ -1,6 +1,14 @@
 """Readers and writers at the edges of the pipeline."""
 
-from decklake.sources.tables import (  # noqa: F401
+from decklake.sources.sinks import (
+    current_export,
+    read_warehouse_table,
+    write_card_export,
+    write_documents,
+    write_set_list,
+    write_warehouse,
+)
+from decklake.sources.tables import (
     latest_pages,
     read_card_export_json,
     read_catalog,
@@ -10,9 +18,9 @@ from decklake.sources.tables import (  # noqa: F401
     read_pages_files,
     read_table,
 )
-from decklake.sources.sinks import (  # noqa: F401
-    write_card_export,
-    write_documents,
-    write_set_list,
-    write_warehouse,
-)
+
+__all__ = [
+    "current_export", "latest_pages", "read_card_export_json", "read_catalog", "read_documents",
+    "read_documents_json", "read_pages", "read_pages_files", "read_table", "read_warehouse_table",
+    "write_card_export", "write_documents", "write_set_list", "write_warehouse",
+]

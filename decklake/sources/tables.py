@@ -39,6 +39,7 @@ def read_documents_json(spark: SparkSession, path: str, multi_line: bool = True)
     schema = schemas.STORED_DOCUMENT
     df = (spark.read.schema(schema)
           .option("mode", "FAILFAST")
+          .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
           .option("multiLine", multi_line)
           .json(path))
     return df.filter(F.col("id").isNotNull())

@@ -74,3 +74,30 @@ def test_card_export_round_trip(spark):
     back = read_card_export_json(spark, path).select(*written.columns)
     assert rows_of_spark(back.withColumn("pos", back["pos"].cast("int"))) == rows_of_spark(
         cj.extract_cards(spark, folder))
+
+
+def test_document_json_round_trip(spark):
+    from decklake.sources.sinks import write_documents
+    from decklake.sources.tables import read_documents_json
+
+    docs = read_documents(spark, data_dir("sf0.001"))
+    path = os.path.join(tempfile.mkdtemp(prefix="json-test-"), "docs")
+    write_documents(docs, path)
+    back = read_documents_json(spark, path, multi_line=False)
+    assert rows_of_spark(back) == rows_of_spark(docs)
+
+
+def test_loose_page_files(spark):
+    from decklake.sources.tables import read_pages_files
+
+    root = tempfile.mkdtemp(prefix="pages-test-")
+    os.makedirs(os.path.join(root, "site", "tournament", "t1"))
+    # Made-up saved pages.
+    with open(os.path.join(root, "site", "tournament", "t1", "standings.html"), "w") as fh:
+        fh.write("<html><body>a</body></html>")
+    with open(os.path.join(root, "site", "index.html"), "w") as fh:
+        fh.write("<html><body>b</body></html>")
+    rows = read_pages_files(spark, os.path.join(root, "site"), "https://play.example").collect()
+    assert sorted(r.url for r in rows) == ["https://play.example/index.html",
+                                           "https://play.example/tournament/t1/standings.html"]
+    assert all(r.status == 200 and r.html.startswith("<html>") for r in rows)
