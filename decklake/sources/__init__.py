@@ -10,6 +10,7 @@ from decklake.sources.sinks import (
 )
 from decklake.sources.tables import (
     latest_pages,
+    read_card_array_json,
     read_card_export_json,
     read_catalog,
     read_documents,
@@ -20,7 +21,7 @@ from decklake.sources.tables import (
 )
 
 __all__ = [
-    "current_export", "latest_pages", "read_card_export_json", "read_catalog", "read_documents",
+    "current_export", "latest_pages", "read_card_array_json", "read_card_export_json", "read_catalog", "read_documents",
     "read_documents_json", "read_pages", "read_pages_files", "read_table", "read_warehouse_table",
     "write_card_export", "write_documents", "write_set_list", "write_warehouse",
 ]

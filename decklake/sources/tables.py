@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from decklake import schemas
 from decklake.sources.fsutil import current
@@ -56,6 +57,24 @@ def read_card_export_json(spark: SparkSession, path: str) -> DataFrame:
             .filter(F.col("full_url").isNotNull()))
 
 
+def read_card_array_json(spark: SparkSession, path: str) -> DataFrame:
+    """Read card exports written as one top-level JSON array per file.
+
+    Element order matters (the first row of a repeated URL wins), so each
+    element gets ``pos``: its position in the file, offset by the number of
+    elements in files that sort before it.
+    """
+    raw = (spark.read.text(path, wholetext=True)
+           .select(F.col("_metadata.file_path").alias("_file"),
+                   F.from_json("value", T.ArrayType(schemas.RAW_CARD)).alias("_cards")))
+    per_file = raw.select("_file", F.posexplode("_cards").alias("_i", "c"))
+    sizes = raw.select("_file", F.size("_cards").alias("_n"))
+    offsets = sizes.select(
+        "_file", (F.sum("_n").over(Window.orderBy("_file")) - F.col("_n")).alias("_before"))
+    return (per_file.join(offsets, "_file")
+            .select("c.*", (F.col("_before") + F.col("_i")).cast("long").alias("pos")))
+
+
 def read_pages_files(spark: SparkSession, path: str, url_prefix: str) -> DataFrame:
     """Read loose saved HTML files as pages; the URL is the prefix plus the relative path.
 
@@ -63,8 +82,8 @@ def read_pages_files(spark: SparkSession, path: str, url_prefix: str) -> DataFra
     as its fetch time.
     """
     root = path.rstrip("/")
-    raw = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-           .text(root)
+    raw = (spark.read.option("recursiveFileLookup", True)
+           .text(root, wholetext=True)
            .select(F.col("value").alias("html"),
                    F.col("_metadata.file_path").alias("file_path"),
                    F.col("_metadata.file_modification_time").alias("mtime")))

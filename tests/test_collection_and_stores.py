@@ -94,10 +94,35 @@ def test_loose_page_files(spark):
     os.makedirs(os.path.join(root, "site", "tournament", "t1"))
     # Made-up saved pages.
     with open(os.path.join(root, "site", "tournament", "t1", "standings.html"), "w") as fh:
-        fh.write("<html><body>a</body></html>")
+        fh.write("<html>\n<body>a</body>\n</html>")
     with open(os.path.join(root, "site", "index.html"), "w") as fh:
         fh.write("<html><body>b</body></html>")
     rows = read_pages_files(spark, os.path.join(root, "site"), "https://play.example").collect()
     assert sorted(r.url for r in rows) == ["https://play.example/index.html",
                                            "https://play.example/tournament/t1/standings.html"]
     assert all(r.status == 200 and r.html.startswith("<html>") for r in rows)
+
+
+def test_card_array_files_keep_element_order(spark):
+    import json
+
+    from decklake.operators.documents import first_catalog_cards
+    from decklake.sources.tables import read_card_array_json
+
+    folder = tempfile.mkdtemp(prefix="cards-json-")
+    fields = ["full_url", "name", "card_type", "stage", "evolves_from", "element_type", "hp", "attack",
+              "attack_effect", "ability", "ability_effect", "weakness", "retreat", "illustrator",
+              "flavor_text", "extension"]
+
+    def card(url, name):
+        return {f: (url if f == "full_url" else name if f == "name" else "") for f in fields}
+
+    # Made-up exports: u1 repeats with another name in a later file.
+    with open(os.path.join(folder, "a.json"), "w") as fh:
+        json.dump([card("u1", "First"), card("u2", "Two")], fh, indent=2)
+    with open(os.path.join(folder, "b.json"), "w") as fh:
+        json.dump([card("u1", "Later")], fh, indent=2)
+    rows = read_card_array_json(spark, folder)
+    assert sorted((r.pos, r.full_url, r.name) for r in rows.collect()) == [
+        (0, "u1", "First"), (1, "u2", "Two"), (2, "u1", "Later")]
+    assert {r.full_url: r.name for r in first_catalog_cards(rows).collect()} == {"u1": "First", "u2": "Two"}
