@@ -8,7 +8,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from decklake.functions.sizing import MAX_BROADCAST_ROWS
 
 
 def _window_latest(docs: DataFrame) -> DataFrame:
@@ -17,8 +16,14 @@ def _window_latest(docs: DataFrame) -> DataFrame:
             .filter(F.col("_version") == 1).drop("_version"))
 
 
+# Repeated ids whose winning row positions may be broadcast: each entry holds
+# an id, a file path and a row number (about 150 bytes), so the bound keeps
+# the broadcast under about 75 MB.
+MAX_REPEATED_IDS = 500_000
+
+
 def latest_documents(docs: DataFrame, columns: Sequence[str] | None = None,
-                     max_repeated: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                     max_repeated: int = MAX_REPEATED_IDS) -> DataFrame:
     """Keep, per tournament id, the document with the greatest ``written_at``.
 
     Rows equal in (id, written_at) are exact copies, so any one is kept.

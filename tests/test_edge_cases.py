@@ -88,3 +88,13 @@ def test_player_without_deck_card_has_no_deck(spark):
     decks = {r.player_id: r.deck for r in wh.build_decks(docs, cards).collect()}
     assert decks == {"q": "Tree"}
     assert wh.flag_last_evolution(cards).filter(F.col("is_last_evolution")).count() == 1
+
+
+def test_latest_documents_paths_agree(spark):
+    from tests.helpers import data_dir, rows_of_spark
+
+    docs = spark.read.parquet(os.path.join(data_dir("odd"), "tourney_docs.parquet"))
+    light = latest_documents(docs, ["name", "players"])
+    by_window = latest_documents(docs, ["name", "players"], max_repeated=0)
+    assert rows_of_spark(light) == rows_of_spark(by_window)
+    assert light.count() == docs.select("id").distinct().count()
