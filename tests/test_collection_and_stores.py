@@ -126,3 +126,14 @@ def test_card_array_files_keep_element_order(spark):
     assert sorted((r.pos, r.full_url, r.name) for r in rows.collect()) == [
         (0, "u1", "First"), (1, "u2", "Two"), (2, "u1", "Later")]
     assert {r.full_url: r.name for r in first_catalog_cards(rows).collect()} == {"u1": "First", "u2": "Two"}
+
+
+def test_document_quarantine_is_published(spark):
+    from decklake.plans import analytics_jobs as aj
+    from decklake.plans.warehouse_build import write_document_quarantine
+
+    folder = data_dir("odd")
+    target = os.path.join(tempfile.mkdtemp(prefix="quarantine-test-"), "q")
+    write_document_quarantine(spark, folder, target)
+    assert rows_of_spark(read_warehouse_table(spark, target, "quarantine")) == rows_of_spark(
+        aj.validate_documents(spark, folder))
