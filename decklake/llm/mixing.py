@@ -148,7 +148,8 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float =
     ``words`` for each time the row is taken, empty when it is not. ``words`` is
     below the size only for the row where a source's target ends. Null and empty
     texts have size 0; a null source is a source of its own. Rows that share a
-    doc_id are drawn together. An empty table gives no rows.
+    doc_id are drawn together. Columns of these names are replaced. An empty
+    table gives no rows.
 
     Each source's documents fall into blocks by a keyed hash of doc_id. Blocks
     are taken in order, all of them before any is repeated, and the splitting
@@ -156,8 +157,10 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float =
     rows in order, so no other row is shuffled here.
     """
     checkpoint_dir(docs.sparkSession)
-    key = F.xxhash64(F.lit(seed), "doc_id")
-    sizes = docs.select("source", key.alias("key"), word_count(F.col("text")).alias("size")).checkpoint()
+    # The row travels as one column, so that its names cannot clash with those used here.
+    docs = docs.drop("mix_size", "mix_source_size", "mix_target", "mix_copies").select(F.struct("*").alias("doc"))
+    key = F.xxhash64(F.lit(seed), "doc.doc_id")
+    sizes = docs.select("doc.source", key.alias("key"), word_count(F.col("doc.text")).alias("size")).checkpoint()
     block_words = max(1, shard_words // SHARD_BLOCKS)
     sources = (source_targets(sizes, weights, share, most)
                .withColumn("in_source", F.greatest(F.lit(1), F.ceil(F.col("source_size") / block_words)).cast("long")).checkpoint())
@@ -184,17 +187,17 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float =
              .agg(F.array_sort(F.collect_list(F.when(F.col("cut").isNull(), F.col("shard")))).alias("whole"),
                   F.max(F.when(F.col("cut").isNotNull(), F.struct("shard", "cut"))).alias("last")).checkpoint())
     fated = (docs.join(known.select("of", "rank", "in_source", F.col("source_size").alias("mix_source_size"),
-                                    F.col("target").alias("mix_target")), docs["source"].eqNullSafe(F.col("of")))
+                                    F.col("target").alias("mix_target")), F.col("doc.source").eqNullSafe(F.col("of")))
              .withColumn("mix_block", F.pmod(key, "in_source"))
              .join(broadcast_if_small(fates), (F.col("rank") == F.col("in_rank")) & (F.col("mix_block") == F.col("in_block")), "left"))
-    size = word_count(F.col("text"))
+    size = word_count(F.col("doc.text"))
 
     def copies(words: Column) -> Column:
         return F.transform(F.coalesce("whole", F.array().cast("array<bigint>")), lambda s: F.struct(s.alias("shard"), words.alias("words")))
 
-    columns = [*(docs[c] for c in docs.columns), "mix_size", "mix_source_size", "mix_target", "mix_copies"]
+    columns = ["doc.*", "mix_size", "mix_source_size", "mix_target", "mix_copies"]
     plain = fated.where("last is null").withColumn("mix_size", size).withColumn("mix_copies", copies(F.col("mix_size")))
-    order = Window.partitionBy("rank").orderBy(key, F.xxhash64("text")).rowsBetween(Window.unboundedPreceding, -1)
+    order = Window.partitionBy("rank").orderBy(key, F.xxhash64("doc.text")).rowsBetween(Window.unboundedPreceding, -1)
     ending = (fated.where("last is not null").withColumn("mix_size", size)
               .withColumn("mix_words", F.greatest(F.lit(0), F.least("mix_size", F.col("last.cut") - F.coalesce(F.sum("mix_size").over(order), F.lit(0)))))
               .withColumn("mix_copies", F.concat(copies(F.col("mix_size")), F.when(F.col("mix_words") > 0, F.array(
