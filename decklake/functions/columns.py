@@ -28,9 +28,9 @@ SET_RANKS: Sequence[tuple[str, int]] = (
 )
 
 # The event date format: the milliseconds '.000Z' are literal text.
-_DATE_RE = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):([0-5]\d)\.000Z$"
-_INT_RE = r"^\s*([+-]?\d+)\s*$"
-_DAY_RE = r"^(\d{4})-(\d{2})-(\d{2})$"
+_DATE_RE = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):([0-5]\d)\.000Z\z"
+_INT_RE = r"^\s*([+-]?\d+)\s*\z"
+_DAY_RE = r"^(\d{4})-(\d{2})-(\d{2})\z"
 
 
 def _col(c: Column | str) -> Column:

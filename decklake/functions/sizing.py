@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension sides up to this many rows are broadcast; larger ones are joined
-# by shuffle. A card catalog holds a few thousand cards.
-MAX_BROADCAST_ROWS = 2_000_000
+# A side is broadcast up to this many bytes; a larger one is joined by shuffle.
+MAX_BROADCAST_BYTES = 64_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+def frame_bytes(df: DataFrame) -> int:
+    """Size of ``df`` written as JSON, which is more than it takes in a broadcast."""
+    return df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))).cast("long"))).first()[0] or 0
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even on a
-    large input; beyond the bound the frame is returned unchanged and Spark
-    plans a shuffle join.
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_bytes``.
+
+    Each partition sends one number for the check. Beyond the bound the frame
+    is returned unchanged and Spark plans a shuffle join.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if frame_bytes(df) <= max_bytes else df

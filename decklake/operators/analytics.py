@@ -147,8 +147,8 @@ def player_entries(docs: DataFrame) -> DataFrame:
                     F.col("p.decklist").alias("decklist")))
 
 
-def player_records(docs: DataFrame) -> DataFrame:
-    """Career per player id: tournaments, wins, losses, draws and best placing."""
+def _career_rows(docs: DataFrame) -> DataFrame:
+    """One row per listing of a player in an event and one per match result, to be summed."""
     entries = player_entries(docs).filter(F.col("player_id").isNotNull())
     placing = parse_player_count("placing")
     listed = entries.select("tournament_id", "player_id",
@@ -159,7 +159,12 @@ def player_records(docs: DataFrame) -> DataFrame:
                        (F.col("winner_looser") == "Winner").cast("int").alias("w"),
                        (F.col("winner_looser") == "Looser").cast("int").alias("l"),
                        (F.col("winner_looser") == "Draw").cast("int").alias("d")))
-    both = listed.unionByName(results)
+    return listed.unionByName(results)
+
+
+def player_records(docs: DataFrame) -> DataFrame:
+    """Career per player id: tournaments, wins, losses, draws and best placing."""
+    both = _career_rows(docs)
     return (both.groupBy("player_id")
             .agg(F.count_distinct("tournament_id").alias("tournaments"),
                  F.sum("w").cast("long").alias("wins"),
@@ -292,6 +297,23 @@ def country_meta_share(docs: DataFrame, cards: DataFrame) -> DataFrame:
     return _shares(counts, "country", "players", "share")
 
 
+def matchup_stats_weekly(stats: DataFrame, docs: DataFrame) -> DataFrame:
+    """Deck-against-deck statistics summed per event week; events without a readable day are left out."""
+    weeks = (docs.select(F.col("id").alias("tournament_id"), week_start(event_day("date")).alias("week_start"))
+             .filter(F.col("week_start").isNotNull()))
+    return (stats.join(weeks, "tournament_id").groupBy("week_start", "deck1", "deck2")
+            .agg(*[F.sum(c).cast("long").alias(c) for c in ("total_match", "match_win", "match_loose")]))
+
+
+def deck_usage_by_player(docs: DataFrame, cards: DataFrame) -> DataFrame:
+    """Per player and deck: events played with it, results there and best placing."""
+    decks = wh.deck_cards(docs, cards).select("tournament_id", "player_id", "deck")
+    return (_career_rows(docs).join(decks, ["tournament_id", "player_id"]).groupBy("player_id", "deck")
+            .agg(F.count_distinct("tournament_id").alias("tournaments"), F.sum("w").cast("long").alias("wins"),
+                 F.sum("l").cast("long").alias("losses"), F.sum("d").cast("long").alias("draws"),
+                 F.min("place").alias("best_placing")))
+
+
 def matchup_stats_by_set(stats: DataFrame, newest: DataFrame) -> DataFrame:
     """Deck-against-deck statistics summed per newest set of the tournament."""
     return (stats.join(newest, "tournament_id", "left")

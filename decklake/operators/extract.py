@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,58 +115,55 @@ def extract_decklists(pages: DataFrame, card_link: str = readers.CARD_LINK,
         *([F.col("url").alias("page_url")] if keep_url else []))
 
 
+def read_pairings(pages: DataFrame, url_pattern: str = PAIRINGS_URL) -> DataFrame:
+    """``(url, kind, rounds, matches)`` of each pairings page; every page is parsed once for all three."""
+    return parse_pages(pages.filter(F.col("url").rlike(url_pattern)), readers.pairings, _fields(
+        ("kind", T.StringType()), ("rounds", T.ArrayType(T.StringType())), ("matches", T.ArrayType(RESULTS))))
+
+
+def earlier_rounds(pairings: DataFrame) -> DataFrame:
+    """``(tournament_id, round_pos, url)``: the rounds that current pairings pages link to."""
+    return (pairings.filter(F.col("url").rlike(CURRENT_PAIRINGS_URL))
+            .select(_tid(CURRENT_PAIRINGS_URL).alias("tournament_id"), F.posexplode("rounds").alias("_at", "_href"))
+            .select("tournament_id", (F.col("_at") + 1).alias("round_pos"), F.col("_href").alias("url")))
+
+
+def listed_matches(pairings: DataFrame) -> DataFrame:
+    """``(url, kind, pos, match_results)``; a page without matches gives one row with null ``pos``."""
+    return (pairings.select("url", "kind", F.posexplode_outer("matches").alias("_at", "match_results"))
+            .select("url", "kind", (F.col("_at") + 1).alias("pos"), "match_results"))
+
+
 def extract_round_links(pages: DataFrame) -> DataFrame:
     """Earlier round links of each tournament's current pairings page."""
-    cur = pages.filter(F.col("url").rlike(CURRENT_PAIRINGS_URL))
-    rows = parse_pages(cur, readers.round_links, _fields(
-        ("round_pos", T.IntegerType()), ("href", T.StringType())))
-    return rows.select(_tid(CURRENT_PAIRINGS_URL).alias("tournament_id"), "round_pos",
-                       F.col("href").alias("url"))
+    return earlier_rounds(read_pairings(pages, CURRENT_PAIRINGS_URL))
 
 
 def classify_pairing_pages(pages: DataFrame) -> DataFrame:
     """``bracket``, ``table`` or ``error`` for each pairings page."""
-    pp = pages.filter(F.col("url").rlike(PAIRINGS_URL))
-    rows = parse_pages(pp, readers.pairing_kind, _fields(("kind", T.StringType())))
-    return rows.select("url", _tid(PAIRINGS_URL).alias("tournament_id"), "kind")
+    return read_pairings(pages).select("url", _tid(PAIRINGS_URL).alias("tournament_id"), "kind")
 
 
 def extract_bracket_matches(pages: DataFrame) -> DataFrame:
     """Matches of pairings pages classified 'bracket', byes skipped."""
-    return (pairing_matches(pages).filter((F.col("kind") == "bracket") & F.col("pos").isNotNull())
+    return (listed_matches(read_pairings(pages)).filter((F.col("kind") == "bracket") & F.col("pos").isNotNull())
             .select("url", "pos", "match_results"))
 
 
 def extract_table_matches(pages: DataFrame) -> DataFrame:
     """Completed two-player matches of pairings pages classified 'table'."""
-    return (pairing_matches(pages).filter((F.col("kind") == "table") & F.col("pos").isNotNull())
+    return (listed_matches(read_pairings(pages)).filter((F.col("kind") == "table") & F.col("pos").isNotNull())
             .select("url", "pos", "match_results"))
 
 
-def pairing_matches(pages: DataFrame) -> DataFrame:
-    """Matches of every pairings page, read by its kind: ``(url, kind, pos, match_results)``.
-
-    Each page is parsed once for its kind and its matches.
-    """
-    pp = pages.filter(F.col("url").rlike(PAIRINGS_URL))
-
-    def read(html):
-        kind = readers.pairing_kind(html)[0][0]
-        found = (readers.bracket_matches(html) if kind == "bracket"
-                 else readers.table_matches(html) if kind == "table" else [])
-        return [(kind, pos, res) for pos, res in found] or [(kind, None, None)]
-
-    return parse_pages(pp, read, _fields(("kind", T.StringType()), ("pos", T.IntegerType()),
-                                         ("match_results", RESULTS)))
-
-
 def extract_card_links(pages: DataFrame, set_paths: Sequence[str] = DEFAULT_SET_PATHS,
                        base: str = CARDS_BASE) -> DataFrame:
     """Card links on each configured set page: ``(set_path, set_pos, pos, card_url)``."""
     spark = pages.sparkSession
     paths = spark.createDataFrame([(p, i + 1, base + p) for i, p in enumerate(set_paths)],
                                   "set_path string, set_pos int, url string")
-    set_pages = pages.join(F.broadcast(paths), "url")
+    # The filter by URL reaches the scan, below the choice of the latest fetch.
+    set_pages = pages.filter(F.col("url").isin([base + p for p in set_paths])).join(F.broadcast(paths), "url")
 
     out_fields = _fields(("pos", T.IntegerType()), ("card_url", T.StringType()))
     schema = T.StructType([T.StructField("set_path", T.StringType()),
@@ -183,10 +180,59 @@ def extract_card_links(pages: DataFrame, set_paths: Sequence[str] = DEFAULT_SET_
     return set_pages.select("set_path", "set_pos", "html").mapInPandas(run, schema)
 
 
-CARD_FIELDS = _fields(*[(c, T.StringType()) for c in (
-    "name", "card_type", "stage", "evolves_from", "element_type", "hp", "attack",
-    "attack_effect", "ability", "ability_effect", "weakness", "retreat", "illustrator",
-    "flavor_text", "extension")])
+# Where a card page shows each text: tags and classes to descend through.
+CARD_ELEMENTS = {
+    "name": [("span", "card-text-name")],
+    "type": [("p", "card-text-type")],
+    "title": [("p", "card-text-title")],
+    "attack": [("p", "card-text-attack-info")],
+    "attack_effect": [("p", "card-text-attack-effect")],
+    "ability": [("p", "card-text-ability-info")],
+    "ability_effect": [("p", "card-text-ability-effect")],
+    "traits": [("p", "card-text-wrr")],
+    "set": [("div", "prints-current-details"), ("span", "text-lg")],
+    "artist": [("div", "card-text-artist")],
+    "flavor": [("div", "card-text-flavor")],
+}
+
+
+def _strip(c: Column) -> Column:
+    return F.regexp_replace(c, r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z", "")
+
+
+def card_fields() -> dict[str, Column]:
+    """The text fields of a catalog record, from the pieces of the elements in ``CARD_ELEMENTS``; '' when absent."""
+    def shown(element: str) -> Column:
+        return _strip(F.coalesce(F.array_join(element, ""), F.lit("")))
+
+    def line(element: str) -> Column:
+        return F.translate(shown(element), "\r\n", "  ")
+
+    def without(c: Column, label: str) -> Column:
+        return _strip(F.replace(c, F.lit(label), F.lit("")))
+
+    def trait(label: str) -> Column:
+        return F.coalesce(without(F.get(F.filter("traits", lambda t: t.contains(label)), F.lit(0)), label), F.lit(""))
+
+    kind, origin = F.substring_index(line("type"), " - ", 1), F.regexp_extract(line("type"), r"^.*? - (.*)$", 1)
+    title = F.transform(F.split(line("title"), " - "), _strip)
+    return {
+        "name": line("name"),
+        "card_type": _strip(kind),
+        "stage": F.regexp_extract(origin, "Basic|Stage [12]", 0),
+        "evolves_from": _strip(F.regexp_extract(origin, r"(?U)Evolves from\s+(.*)", 1)),
+        "element_type": F.coalesce(F.get(title, F.lit(1)), F.lit("")),
+        "hp": F.coalesce(without(F.get(title, F.lit(2)), "HP"), F.lit("")),
+        "attack": F.regexp_replace(line("attack"), r"(?U)^\S+\s+", ""),
+        "attack_effect": line("attack_effect"),
+        "ability": without(line("ability"), "Ability:"),
+        "ability_effect": line("ability_effect"),
+        "weakness": trait("Weakness:"),
+        "retreat": trait("Retreat:"),
+        "illustrator": without(shown("artist"), "Illustrated by"),
+        "flavor_text": shown("flavor"),
+        "extension": shown("set"),
+    }
 
 
 def extract_cards(pages: DataFrame, links: DataFrame, base: str = CARDS_BASE) -> DataFrame:
@@ -203,17 +249,24 @@ def extract_cards(pages: DataFrame, links: DataFrame, base: str = CARDS_BASE) ->
     numbered = (links.join(broadcast_if_small(offsets), "set_pos")
                 .select((F.col("_before") + F.col("pos")).cast("int").alias("pos"),
                         F.concat(F.lit(base), F.col("card_url")).alias("full_url")))
-    card_pages = pages.select(F.col("url").alias("full_url"), "html").join(
-        numbered.select("full_url").distinct(), "full_url", "left_semi")
-    parsed = parse_pages(card_pages.withColumnRenamed("full_url", "url"), readers.card, CARD_FIELDS)
-    return (numbered.join(parsed.withColumnRenamed("url", "full_url"), "full_url")
-            .select("pos", "full_url", *[f.name for f in CARD_FIELDS]))
+    card_pages = (pages.filter(F.col("url").startswith(base + "/cards/")).select("url", "html")
+                  .join(numbered.select(F.col("full_url").alias("url")).distinct(), "url", "left_semi"))
+    pieces = parse_pages(card_pages, readers.element_pieces, _fields(*[(e, T.ArrayType(T.StringType())) for e in CARD_ELEMENTS]),
+                         elements=list(CARD_ELEMENTS.values()))
+    fields = card_fields()
+    parsed = pieces.select(F.col("url").alias("full_url"), *[c.alias(name) for name, c in fields.items()])
+    return numbered.join(parsed, "full_url").select("pos", "full_url", *fields)
 
 
 def extract_sets(pages: DataFrame, base: str = CARDS_BASE) -> DataFrame:
     """The set list from the set index page ``<base>/cards``."""
     page = pages.filter(F.col("url") == base + "/cards")
-    rows = parse_pages(page, readers.set_rows, _fields(
-        ("pos", T.IntegerType()), ("name", T.StringType()), ("code", T.StringType()),
-        ("release_date", T.StringType()), ("n_cards", T.StringType())))
-    return rows.drop("url")
+    rows = parse_pages(page, readers.table_cells, _fields(("pos", T.IntegerType()), ("cells", T.ArrayType(T.StringType()))),
+                       classes=("data-table", "sets-table", "striped"), least=3)
+    title = F.get("cells", F.lit(0))
+    # The code begins at the last capital A.
+    code = F.regexp_extract(title, "(?s)A([^A]*)\\z", 1)
+    has_code = title.contains("A")
+    return rows.select("pos", F.when(has_code, _strip(F.regexp_extract(title, "(?s)^(.*)A", 1))).otherwise(title).alias("name"),
+                       F.when(has_code, F.concat(F.lit("A"), _strip(code))).otherwise("").alias("code"),
+                       F.get("cells", F.lit(1)).alias("release_date"), F.get("cells", F.lit(2)).alias("n_cards"))

@@ -109,3 +109,14 @@ def evolution_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Root and depth of every creature name's evolution line."""
     return an.evolution_lines(cards(spark, folder))
 
+
+def matchup_stats_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Deck-against-deck statistics per event week, to follow how matchups change."""
+    docs = documents(spark, folder, ["date", *GAME_COLUMNS])
+    stats = wh.matchup_stats(wh.pair_matchups(wh.deck_results(docs, cards(spark, folder))))
+    return an.matchup_stats_weekly(stats, docs)
+
+
+def deck_usage_by_player(spark: SparkSession, folder: str) -> DataFrame:
+    """The decks each player used and how they did with each."""
+    return an.deck_usage_by_player(documents(spark, folder, GAME_COLUMNS), cards(spark, folder))

@@ -286,3 +286,28 @@ NEWEST_DOCUMENTS_SQL = """
 SELECT id, name, date, organizer, format, nb_players, players, matches, written_at FROM tourney_docs
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY written_at DESC) = 1
 """
+
+MATCHUP_STATS_WEEKLY_SQL = BASE_CTES + """
+SELECT date_trunc('week', try_strptime(left(d.date, 10), '%Y-%m-%d'))::DATE AS week_start, deck1, deck2,
+       count(*) AS total_match, sum(win_deck1)::BIGINT AS match_win, sum(loss_deck1)::BIGINT AS match_loose
+FROM matchups m JOIN docs d ON d.id = m.tournament_id
+WHERE try_strptime(left(d.date, 10), '%Y-%m-%d') IS NOT NULL
+GROUP BY ALL
+"""
+
+DECK_USAGE_BY_PLAYER_SQL = BASE_CTES + """,
+places AS (
+  SELECT d.id AS tournament_id, u.p.id AS player_id,
+         min(TRY_CAST(u.p.placing AS INT)) FILTER (TRY_CAST(u.p.placing AS INT) >= 1) AS place
+  FROM docs d, unnest(d.players) AS u(p) GROUP BY ALL
+),
+scores AS (
+  SELECT tournament_id, player_id, count(*) FILTER (winner_looser = 'Winner') AS w,
+         count(*) FILTER (winner_looser = 'Looser') AS l, count(*) FILTER (winner_looser = 'Draw') AS d
+  FROM labelled GROUP BY ALL
+)
+SELECT player_id, deck, count(*) AS tournaments, coalesce(sum(w), 0)::BIGINT AS wins, coalesce(sum(l), 0)::BIGINT AS losses,
+       coalesce(sum(d), 0)::BIGINT AS draws, min(place) AS best_placing
+FROM deck_cards LEFT JOIN places USING (tournament_id, player_id) LEFT JOIN scores USING (tournament_id, player_id)
+GROUP BY player_id, deck
+"""

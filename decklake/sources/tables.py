@@ -62,11 +62,11 @@ def read_card_array_json(spark: SparkSession, path: str) -> DataFrame:
 
     Element order matters (the first row of a repeated URL wins), so each
     element gets ``pos``: its position in the file, offset by the number of
-    elements in files that sort before it.
+    elements in files that sort before it. A malformed file is an error.
     """
     raw = (spark.read.text(path, wholetext=True)
            .select(F.col("_metadata.file_path").alias("_file"),
-                   F.from_json("value", T.ArrayType(schemas.RAW_CARD)).alias("_cards")))
+                   F.from_json("value", T.ArrayType(schemas.RAW_CARD), {"mode": "FAILFAST"}).alias("_cards")))
     per_file = raw.select("_file", F.posexplode("_cards").alias("_i", "c"))
     sizes = raw.select("_file", F.size("_cards").alias("_n"))
     offsets = sizes.select(

@@ -43,10 +43,10 @@ def _facts(pages: DataFrame) -> DataFrame:
         ("placing", ex.T.StringType()), ("country", ex.T.StringType()),
         ("has_decklist", ex.T.BooleanType()))).withColumn(
         "tournament_id", F.regexp_extract("url", asm.STANDINGS_PAGE, 1))
-    cur = pages.filter(F.col("url").rlike(ex.CURRENT_PAIRINGS_URL))
-    rounds = ex.parse_pages(cur, ex.readers.round_links, ex._fields(
-        ("pos", ex.T.IntegerType()), ("link", ex.T.StringType()))).withColumn(
-        "tournament_id", F.regexp_extract("url", ex.CURRENT_PAIRINGS_URL, 1))
+    rounds = (ex.read_pairings(pages, ex.CURRENT_PAIRINGS_URL)
+              .select("url", F.posexplode("rounds").alias("pos", "link"))
+              .select("url", (F.col("pos") + 1).alias("pos"), "link",
+                      F.regexp_extract("url", ex.CURRENT_PAIRINGS_URL, 1).alias("tournament_id")))
     return (shape(ex.extract_tournament_index(pages), "index")
             .unionByName(shape(ex.index_pagination(pages), "pagination"))
             .unionByName(shape(standings, "standings"))

@@ -25,6 +25,8 @@ CASES = [
     (aj.country_meta_share, asql.COUNTRY_META_SHARE_SQL),
     (aj.matchup_stats_by_set, asql.MATCHUP_STATS_BY_SET_SQL),
     (aj.evolution_lines, asql.EVOLUTION_LINES_SQL),
+    (aj.matchup_stats_weekly, asql.MATCHUP_STATS_WEEKLY_SQL),
+    (aj.deck_usage_by_player, asql.DECK_USAGE_BY_PLAYER_SQL),
 ]
 
 

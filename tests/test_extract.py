@@ -162,23 +162,36 @@ def test_assembly_and_frontier(spark):
                         f"{PLAY}/tournaments/completed?view=all&page=2": "index"}
 
 
-@pytest.mark.parametrize("markup,expected", [
-    ("<p class='card-text-type'>Pokémon - Stage 1 - Evolves from  Seed </p>", ("Pokémon", "Stage 1", "Seed")),
-    ("<p class='card-text-type'>Trainer</p>", ("Trainer", "", "")),
-])
-def test_card_type_line(markup, expected):
-    from decklake.functions.pages import card
-
-    rec = card(f"<html><body>{markup}</body></html>")[0]
-    assert (rec[1], rec[2], rec[3]) == expected
-
-
-def test_set_rows_split_at_last_capital_a():
-    from decklake.functions.pages import set_rows
-
+def test_every_field_of_a_card_page(spark):
+    # Made-up card pages: one with all parts, one with none but the name.
+    full = """<span class="card-text-name"> Flame
+    Cub</span><p class="card-text-type">Pokémon - Stage 1
+      - Evolves from  Seed </p><p class="card-text-title">Flame Cub - Fire - 90 HP</p>
+    <p class="card-text-attack-info"><b>FC</b>
+      Hot Paw 30+</p><p class="x card-text-attack-effect">Flip &amp; hit.</p>
+    <p class="card-text-ability-info">Ability: Warm Fur</p><p class="card-text-ability-effect">Heals 10.</p>
+    <p class="card-text-wrr">Weakness: Water<br> Retreat: 2 </p>
+    <div class="card-text-section card-text-artist">Illustrated by <a>A. Nyone</a></div>
+    <div class="card-text-section card-text-flavor"> It purrs. </div>
+    <div class="prints-current-details"><span class="text-lg">Ember Tide
+      (A1)</span></div>"""
+    base = "https://cards.deckclash.example"
+    pages = spark.createDataFrame([(f"{base}/cards/A1/1", full), (f"{base}/cards/A1/2", "<span class='card-text-name'>Bag</span>"
+                                                                  "<p class='card-text-type'>Trainer</p>")], "url string, html string")
+    links = spark.createDataFrame([("/cards/A1", 1, 1, "/cards/A1/1"), ("/cards/A1", 1, 2, "/cards/A1/2"), ("/cards/A1", 1, 3, "/cards/A1/3")],
+                                  "set_path string, set_pos int, pos int, card_url string")
+    rows = {r.pos: tuple(r)[2:] for r in ex.extract_cards(pages, links).collect()}
+    assert rows == {
+        1: ("Flame     Cub", "Pokémon", "Stage 1", "Seed", "Fire", "90", "Hot Paw 30+", "Flip & hit.", "Warm Fur", "Heals 10.",
+            "Water", "2", "A. Nyone", "It purrs.", "Ember Tide\n      (A1)"),
+        2: ("Bag", "Trainer", *[""] * 13)}
+
+
+def test_set_rows_split_at_last_capital_a(spark):
     page = ("<table class='data-table sets-table striped'><tr><th>h</th></tr>"
             "<tr><td><a>Promo <span>P-A</span></a></td><td> 01 Oct 24 </td><td>22</td></tr>"
             "<tr><td>Ember Tide <span>A1</span></td><td>d</td><td>5</td></tr>"
             "<tr><td>Bare</td><td>d</td><td>1</td></tr><tr><td>short</td></tr></table>")
-    assert set_rows(page) == [(1, "PromoP-", "A", "01 Oct 24", "22"), (2, "Ember Tide", "A1", "d", "5"),
+    pages = spark.createDataFrame([("https://cards.deckclash.example/cards", page)], "url string, html string")
+    assert [tuple(r) for r in ex.extract_sets(pages).collect()] == [(1, "PromoP-", "A", "01 Oct 24", "22"), (2, "Ember Tide", "A1", "d", "5"),
                               (3, "Bare", "", "d", "1")]
