@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,7 +90,10 @@ def read_pages_files(spark: SparkSession, path: str, url_prefix: str) -> DataFra
            .select(F.col("value").alias("html"),
                    F.col("_metadata.file_path").alias("file_path"),
                    F.col("_metadata.file_modification_time").alias("mtime")))
-    rel = F.regexp_replace(F.col("file_path"), r"^.*?" + root.split("/")[-1] + "/", "")
+    # File paths are absolute URIs; cut the whole root path, as its last folder's name may occur before.
+    bare = re.sub(r"^\w+:/+(?=[^/])", "/", root)
+    top = (bare if bare.startswith("/") else os.path.abspath(bare)) + "/"
+    rel = F.substring("file_path", F.instr("file_path", F.lit(top)) + len(top), F.length("file_path"))
     return raw.select(
         F.concat(F.lit(url_prefix.rstrip("/") + "/"), rel).alias("url"),
         "html",

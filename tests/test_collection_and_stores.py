@@ -137,3 +137,14 @@ def test_document_quarantine_is_published(spark):
     write_document_quarantine(spark, folder, target)
     assert rows_of_spark(read_warehouse_table(spark, target, "quarantine")) == rows_of_spark(
         aj.validate_documents(spark, folder))
+
+
+def test_loose_pages_below_a_folder_whose_name_ends_an_earlier_one(spark, tmp_path):
+    from decklake.sources.tables import read_pages_files
+
+    root = tmp_path / "website" / "site"
+    (root / "deep").mkdir(parents=True)
+    for name in ("index.html", "deep/page.html"):
+        (root / name).write_text("<p>x</p>")
+    urls = {r.url for r in read_pages_files(spark, str(root), "https://play.example").collect()}
+    assert urls == {"https://play.example/index.html", "https://play.example/deep/page.html"}
