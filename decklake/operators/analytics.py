@@ -6,7 +6,9 @@ one row per URL, unless a function says it reads every row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from decklake.functions.columns import (
@@ -73,44 +75,41 @@ def data_quality_report(all_docs: DataFrame, docs: DataFrame, catalog: DataFrame
     """Counts of each known kind of dirt, one row per check.
 
     ``all_docs`` and ``catalog`` are every stored row; ``docs`` holds the
-    latest version per id. Every count is a distributed aggregate; only the
-    one-row results are unioned.
+    latest version per id. Each table gives all its counts in one aggregate;
+    only these single rows are put together.
     """
-    def one(name: str, df: DataFrame, expr) -> DataFrame:
-        return df.agg(expr.cast("long").alias("n")).select(F.lit(name).alias("check"), "n")
-
-    keys = all_docs.select("id", "written_at")
-    flags = all_docs.select(parse_event_date("date").isNull().alias("bd"),
-                            parse_player_count("nb_players").isNull().alias("bn"))
-    doc_counts = [
-        one("doc_rows", keys, F.count(F.lit(1))),
-        one("doc_exact_copies", keys.groupBy("id", "written_at").count(),
-            F.sum(F.col("count") - 1)),
-        one("doc_ids", keys.select("id").distinct(), F.count(F.lit(1))),
-        one("doc_bad_date", flags, F.count_if(F.col("bd"))),
-        one("doc_bad_nb_players", flags, F.count_if(F.col("bn"))),
-        one("doc_null_matches", docs, F.count_if(F.col("matches").isNull())),
-    ]
-    m = docs.select(F.explode("matches.match_results").alias("rs"))
-    repeated = F.exists("rs", lambda r: F.size(F.filter("rs", lambda p: p["player_id"].eqNullSafe(r["player_id"]))) > 1)
-    match_counts = [
-        one("match_one_result", m, F.count_if(F.size("rs") == 1)),
-        one("match_three_plus_results", m, F.count_if(F.size("rs") >= 3)),
-        one("match_repeated_player", m, F.count_if(repeated)),
-    ]
-    lines = stage_decklists(docs).select("card_url")
+    def counts(df: DataFrame, **checks) -> DataFrame:
+        row = df.agg(*[F.coalesce(expr, F.lit(0)).cast("long").alias(name) for name, expr in checks.items()])
+        return row.select(F.inline(F.array(*[
+            F.struct(F.lit(name).alias("check"), F.col(name).alias("n")) for name in checks])))
+
+    def matches_where(test) -> Column:
+        return F.sum(F.size(F.filter(F.coalesce("matches", F.array()), lambda m: test(m["match_results"]))))
+
+    def repeats_player(results: Column) -> Column:
+        # array_distinct keeps one null, so repeated missing ids count as well.
+        return F.size(F.array_distinct(results["player_id"])) < F.size(results)
+
+    every = all_docs.select("id", F.struct("id", "written_at").alias("version"),
+                            parse_event_date("date").isNull().alias("bad_date"),
+                            parse_player_count("nb_players").isNull().alias("bad_count"))
     known = broadcast_if_small(catalog.select(F.col("full_url").alias("card_url")).distinct())
-    other = [
-        one("line_uncatalogued", lines.join(known, "card_url", "left_anti"), F.count(F.lit(1))),
-        one("catalog_repeated_url", catalog,
-            F.count(F.lit(1)) - F.count_distinct("full_url")),
-        one("page_errors", pages, F.count_if(F.col("status") != 200)),
-        one("page_refetched_urls", pages.groupBy("url").count(), F.count_if(F.col("count") > 1)),
+    fetches = pages.groupBy("url").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") != 200).alias("errors"))
+    parts = [
+        counts(every, doc_rows=F.count(F.lit(1)),
+               doc_exact_copies=F.count(F.lit(1)) - F.count_distinct("version"),
+               doc_ids=F.count_distinct(F.struct("id")),
+               doc_bad_date=F.count_if("bad_date"), doc_bad_nb_players=F.count_if("bad_count")),
+        counts(docs, doc_null_matches=F.count_if(F.col("matches").isNull()),
+               match_one_result=matches_where(lambda r: F.size(r) == 1),
+               match_three_plus_results=matches_where(lambda r: F.size(r) >= 3),
+               match_repeated_player=matches_where(repeats_player)),
+        counts(stage_decklists(docs).select("card_url").join(known, "card_url", "left_anti"),
+               line_uncatalogued=F.count(F.lit(1))),
+        counts(catalog, catalog_repeated_url=F.count(F.lit(1)) - F.count_distinct("full_url")),
+        counts(fetches, page_errors=F.sum("errors"), page_refetched_urls=F.count_if(F.col("n") > 1)),
     ]
-    out = doc_counts[0]
-    for df in doc_counts[1:] + match_counts + other:
-        out = out.unionByName(df)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def match_draws(docs: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from decklake.functions.sizing import MAX_BROADCAST_BYTES, frame_bytes
+from decklake.session import checkpoint_dir
 
 
 def _window_latest(docs: DataFrame) -> DataFrame:
@@ -16,23 +18,17 @@ def _window_latest(docs: DataFrame) -> DataFrame:
             .filter(F.col("_version") == 1).drop("_version"))
 
 
-# Repeated ids whose winning row positions may be broadcast: each entry holds
-# an id, a file path and a row number (about 150 bytes), so the bound keeps
-# the broadcast under about 75 MB.
-MAX_REPEATED_IDS = 500_000
-
-
 def latest_documents(docs: DataFrame, columns: Sequence[str] | None = None,
-                     max_repeated: int = MAX_REPEATED_IDS) -> DataFrame:
+                     max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Keep, per tournament id, the document with the greatest ``written_at``.
 
     Rows equal in (id, written_at) are exact copies, so any one is kept.
-    Almost every id has a single row, so the documents themselves are not
-    shuffled: a light aggregation over (id, written_at, file position) finds
-    the ids with several rows and the position of each one's winning row;
-    that list, when within ``max_repeated`` rows, is broadcast and the
-    documents are filtered in one scan. Without file positions (documents
-    not read from files) or beyond the bound, a window by id does the work.
+    Almost every id has a single row: a light aggregation over (id,
+    written_at, file position), kept as a checkpoint, finds the ids with
+    several rows and the position of each one's winning row. While that list
+    takes at most ``max_bytes`` it is broadcast and the documents are filtered
+    in one scan. A longer list, or documents without file positions, take a
+    window by id, which shuffles the chosen columns once.
     ``columns`` prunes the documents to what the caller needs.
     """
     cols = list(dict.fromkeys(["id", "written_at", *columns])) if columns is not None else docs.columns
@@ -41,13 +37,13 @@ def latest_documents(docs: DataFrame, columns: Sequence[str] | None = None,
                               F.col("_metadata.row_index").alias("_row"))
     except AnalysisException:
         return _window_latest(docs.select(*cols))
-    keys = located.select("id", "written_at", "_file", "_row")
-    winners = (keys.groupBy("id")
+    checkpoint_dir(docs.sparkSession)
+    winners = (located.groupBy("id")
                .agg(F.count(F.lit(1)).alias("_n"),
                     F.max(F.struct("written_at", "_file", "_row")).alias("_w"))
                .filter(F.col("_n") > 1)
-               .select("id", F.col("_w._file").alias("_wfile"), F.col("_w._row").alias("_wrow")))
-    if winners.limit(max_repeated + 1).count() > max_repeated:
+               .select("id", F.col("_w._file").alias("_wfile"), F.col("_w._row").alias("_wrow")).checkpoint())
+    if frame_bytes(winners) > max_bytes:
         return _window_latest(docs.select(*cols))
     tagged = located.join(F.broadcast(winners), "id", "left")
     keep = F.col("_wfile").isNull() | ((F.col("_file") == F.col("_wfile")) & (F.col("_row") == F.col("_wrow")))

@@ -95,23 +95,7 @@ def assemble_tournaments(spark: SparkSession, folder: str) -> DataFrame:
     return asm.assemble_tournaments(asm.parse_present_pages(present(spark, folder)))
 
 
-def collect_tournaments(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents of new complete tournaments (not yet in the document store)."""
-    return asm.collect_tournaments(asm.parse_present_pages(present(spark, folder)),
-                                   read_documents(spark, folder))
-
-
 def missing_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Pages still needed to collect the new tournaments."""
     return asm.missing_pages(asm.parse_present_pages(present(spark, folder)),
                              read_documents(spark, folder))
-
-
-def collect_cards(spark: SparkSession, folder: str) -> DataFrame:
-    """The card export built from stored set and card pages."""
-    return extract_cards(spark, folder)
-
-
-def collect_sets(spark: SparkSession, folder: str) -> DataFrame:
-    """The set list export built from the stored set index page."""
-    return extract_sets(spark, folder)

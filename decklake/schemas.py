@@ -38,6 +38,10 @@ TOURNAMENT_DOCUMENT = T.StructType([
     T.StructField("matches", T.ArrayType(MATCH)),
 ])
 
+# How the write time stands in JSON; documents from elsewhere may lack the fraction.
+WRITTEN_AT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+WRITTEN_AT_READ = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+
 # The stored document adds the time it was written.
 STORED_DOCUMENT = T.StructType(
     TOURNAMENT_DOCUMENT.fields + [T.StructField("written_at", T.TimestampNTZType())])

@@ -54,7 +54,8 @@ def merge_documents(batch: DataFrame, root: str, buckets: int = 16) -> None:
     w = Window.partitionBy("id").orderBy(F.col("written_at").desc())
     merged = rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
     version = f"{root.rstrip('/')}/v-{uuid.uuid4().hex}"
-    (merged.withColumnRenamed("_bucket", "bucket").repartition("bucket")
+    # Rebalancing groups rows by bucket but splits a large bucket over several tasks and files.
+    (merged.withColumnRenamed("_bucket", "bucket").hint("rebalance", "bucket")
      .write.partitionBy("bucket").parquet(version))
     folders = dict(manifest["folders"])
     for b in touched:

@@ -13,24 +13,25 @@ from decklake import schemas
 from decklake.sources.fsutil import current
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read the Parquet table ``name`` stored as ``<folder>/<name>.parquet``, with ``schema`` if given."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Stored tournament documents (one row per written document)."""
-    return read_table(spark, folder, "tourney_docs")
+    return read_table(spark, folder, "tourney_docs", schemas.STORED_DOCUMENT)
 
 
 def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The card export: one row per scraped card page, with its export ``pos``."""
-    return read_table(spark, folder, "card_catalog")
+    return read_table(spark, folder, "card_catalog", schemas.CARD_EXPORT)
 
 
-def read_pages(spark: SparkSession, folder: str) -> DataFrame:
+def read_pages(spark: SparkSession, folder: str, name: str = "crawled_pages") -> DataFrame:
     """Stored page fetches ``(url, html, fetched_at, status)``."""
-    return read_table(spark, folder, "crawled_pages")
+    return read_table(spark, folder, name, schemas.PAGE)
 
 
 def read_documents_json(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
@@ -43,7 +44,7 @@ def read_documents_json(spark: SparkSession, path: str, multi_line: bool = True)
     schema = schemas.STORED_DOCUMENT
     df = (spark.read.schema(schema)
           .option("mode", "FAILFAST")
-          .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
+          .option("timestampNTZFormat", schemas.WRITTEN_AT_READ)
           .option("multiLine", multi_line)
           .json(path))
     return df.filter(F.col("id").isNotNull())

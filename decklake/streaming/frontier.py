@@ -73,8 +73,8 @@ def current_frontier(spark: SparkSession, out: str, stored_docs: DataFrame) -> D
         stored_docs)
 
 
-def stream_missing_pages(spark: SparkSession, folder: str) -> DataFrame:
+def stream_missing_pages(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Stream the stored fetches and return the frontier of pages still needed."""
-    work = _work_dir(spark, "frontier")
+    work = work or _work_dir(spark, "frontier")
     run_frontier(spark, table_source(folder, "crawled_pages"), f"{work}/out", f"{work}/ckpt")
     return current_frontier(spark, f"{work}/out", read_documents(spark, folder))

@@ -69,8 +69,8 @@ def test_card_export_round_trip(spark):
 
     folder = data_dir("sf0.001")
     path = os.path.join(tempfile.mkdtemp(prefix="export-test-"), "cards")
-    written = cr.run_card_export(spark, folder, path)
-    cr.run_card_export(spark, folder, path)
+    written = cr.collect_cards(spark, folder, path)
+    cr.collect_cards(spark, folder, path)
     back = read_card_export_json(spark, path).select(*written.columns)
     assert rows_of_spark(back.withColumn("pos", back["pos"].cast("int"))) == rows_of_spark(
         cj.extract_cards(spark, folder))
@@ -130,11 +130,11 @@ def test_card_array_files_keep_element_order(spark):
 
 def test_document_quarantine_is_published(spark):
     from decklake.plans import analytics_jobs as aj
-    from decklake.plans.warehouse_build import write_document_quarantine
+    from decklake.plans.warehouse_build import quarantine_documents
 
     folder = data_dir("odd")
     target = os.path.join(tempfile.mkdtemp(prefix="quarantine-test-"), "q")
-    write_document_quarantine(spark, folder, target)
+    quarantine_documents(spark, folder, target)
     assert rows_of_spark(read_warehouse_table(spark, target, "quarantine")) == rows_of_spark(
         aj.validate_documents(spark, folder))
 
@@ -148,3 +148,54 @@ def test_loose_pages_below_a_folder_whose_name_ends_an_earlier_one(spark, tmp_pa
         (root / name).write_text("<p>x</p>")
     urls = {r.url for r in read_pages_files(spark, str(root), "https://play.example").collect()}
     assert urls == {"https://play.example/index.html", "https://play.example/deep/page.html"}
+
+
+def test_refresh_collects_and_rebuilds_from_json(spark, tmp_path):
+    from decklake.operators.assemble import assemble_tournaments
+    from decklake.operators.documents import first_catalog_cards
+    from decklake.sources.tables import latest_pages, read_card_export_json, read_pages
+
+    folder, work = data_dir("sf0.001"), str(tmp_path / "work")
+    got = rows_of_spark(cr.refresh_warehouse(spark, folder, work))
+    assert len(committed_batches(spark, f"{work}/documents")) == 2
+    report = cr.read_reports(spark, f"{work}/documents")
+    assert report.where("players is not null").count() == report.where("complete").count() > 0
+
+    # The same statistics straight from the tables, without store or warehouse.
+    old = wj.documents(spark, folder, ["players", "matches"]).select("id", "players", "matches")
+    new = (assemble_tournaments(latest_pages(read_pages(spark, folder), ok_only=True))
+           .join(old.select("id"), "id", "left_anti").select("id", "players", "matches"))
+    assert new.count() > 0
+    cards = first_catalog_cards(read_card_export_json(spark, f"{work}/cards"))
+    assert got == rows_of_spark(wj.matchup_statistics(old.union(new), cards))
+
+    # A second run finds nothing new and gives the same rows.
+    assert rows_of_spark(cr.refresh_warehouse(spark, folder, work)) == got
+    assert len(committed_batches(spark, f"{work}/documents")) == 2
+
+
+def test_unreadable_stored_document_fails_the_build(spark, tmp_path):
+    import pytest
+
+    from decklake.plans.warehouse_build import load_warehouse
+    from decklake.sources.tables import read_catalog
+
+    # A made-up batch with a cut-off line.
+    batch = tmp_path / "store" / "batch-1"
+    batch.mkdir(parents=True)
+    (batch / "part-0.json").write_text('{"id": "t1", "players": [\n')
+    (batch / "_SUCCESS").write_text("")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        load_warehouse(read_store(spark, str(tmp_path / "store")), read_catalog(spark, data_dir("sf0.001")),
+                       str(tmp_path / "warehouse"))
+
+
+def test_rejected_tournaments_are_written_with_the_reason(spark, tmp_path):
+    from decklake.plans.warehouse_build import load_tournaments
+
+    folder, target = data_dir("odd"), str(tmp_path / "rejected")
+    kept = load_tournaments(spark, folder, target)
+    rejected = read_warehouse_table(spark, target, "quarantine")
+    assert {r.problem for r in rejected.select("problem").distinct().collect()} <= {"bad_date", "bad_nb_players"}
+    every = wj.documents(spark, folder, []).count()
+    assert kept.count() + rejected.select("id").distinct().count() == every > kept.count()

@@ -95,6 +95,6 @@ def test_latest_documents_paths_agree(spark):
 
     docs = spark.read.parquet(os.path.join(data_dir("odd"), "tourney_docs.parquet"))
     light = latest_documents(docs, ["name", "players"])
-    by_window = latest_documents(docs, ["name", "players"], max_repeated=0)
+    by_window = latest_documents(docs, ["name", "players"], max_bytes=0)
     assert rows_of_spark(light) == rows_of_spark(by_window)
     assert light.count() == docs.select("id").distinct().count()
