@@ -209,8 +209,8 @@ def _decks_with_day(docs: DataFrame, cards: DataFrame) -> DataFrame:
 
 
 def _shares(counts: DataFrame, group: str, value: str, out: str) -> DataFrame:
-    total = F.sum(value).over(Window.partitionBy(group))
-    return counts.withColumn(out, F.col(value) / total)
+    totals = counts.groupBy(group).agg(F.sum(value).alias("_total"))
+    return counts.join(totals, group).withColumn(out, F.col(value) / F.col("_total")).drop("_total")
 
 
 def deck_popularity_weekly(docs: DataFrame, cards: DataFrame) -> DataFrame:
@@ -322,14 +322,13 @@ def matchup_stats_by_set(stats: DataFrame, newest: DataFrame) -> DataFrame:
                  F.sum("match_loose").cast("long").alias("match_loose")))
 
 
-def evolution_lines(cards: DataFrame, max_steps: int | None = None) -> DataFrame:
+def evolution_lines(cards: DataFrame) -> DataFrame:
     """Root of each creature name's evolution line and its distance from it.
 
     The parent of a name is the smallest non-empty ``evolves_from`` among
     creature cards of that name. Walks advance one parent link per pass
     (a broadcast join against the parent table); a walk that revisits a
-    name gets null root and depth. Passes stop when no walk advances, and
-    never exceed the number of names.
+    name gets null root and depth. Passes stop when no walk advances.
     """
     creatures = cards.filter(is_creature("card_type"))
     parents = (creatures.groupBy("name")
@@ -341,12 +340,10 @@ def evolution_lines(cards: DataFrame, max_steps: int | None = None) -> DataFrame
              .select(F.col("name").alias("cur"), F.col("parent").alias("next")))
     checkpoint_dir(cards.sparkSession)
     links = broadcast_if_small(links)
-    n_names = names.count()
-    limit = n_names if max_steps is None else max_steps
     walks = names.select("name", F.col("name").alias("cur"), F.lit(0).alias("depth"),
                          F.array("name").alias("path"), F.lit(False).alias("cycle"),
                          F.lit(True).alias("active"))
-    for _ in range(limit + 1):
+    while True:
         step = walks.join(links, "cur", "left")
         moving = F.col("active") & F.col("next").isNotNull() & ~F.col("cycle")
         walks = step.select(

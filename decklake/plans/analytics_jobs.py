@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from decklake.functions.columns import event_day
 from decklake.operators import analytics as an
+from decklake.operators import deck_choices as dc
 from decklake.operators import warehouse as wh
+from decklake.plans.collection_jobs import extract_sets
 from decklake.plans.warehouse_jobs import GAME_COLUMNS, HEADER_COLUMNS, cards, documents
 from decklake.sources.tables import read_catalog, read_documents, read_pages
 
@@ -120,3 +124,26 @@ def matchup_stats_weekly(spark: SparkSession, folder: str) -> DataFrame:
 def deck_usage_by_player(spark: SparkSession, folder: str) -> DataFrame:
     """The decks each player used and how they did with each."""
     return an.deck_usage_by_player(documents(spark, folder, GAME_COLUMNS), cards(spark, folder))
+
+
+def card_impact_by_deck(spark: SparkSession, folder: str) -> DataFrame:
+    """How lists with a card fare compared with lists of the same deck without it."""
+    return dc.card_impact_by_deck(documents(spark, folder, GAME_COLUMNS), cards(spark, folder))
+
+
+def card_swap_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """How often players add or drop each card between tournaments with the same deck."""
+    return dc.card_swap_trends(documents(spark, folder, ["date", "players"]), cards(spark, folder))
+
+
+def deck_field_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Which deck to bring: expected win rates against the decks of the last four weeks."""
+    docs = documents(spark, folder, ["date", *GAME_COLUMNS])
+    last_day = F.lit(docs.agg(F.max(event_day("date"))).first()[0]).cast("date")
+    return dc.deck_field_outlook(dc.deck_days(docs, cards(spark, folder)), last_day, matchup_stats_overall(spark, folder))
+
+
+def set_release_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """How each card-set release changed which decks are played."""
+    docs = documents(spark, folder, ["date", "players"])
+    return dc.set_release_shifts(dc.deck_days(docs, cards(spark, folder)), extract_sets(spark, folder))

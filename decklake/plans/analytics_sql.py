@@ -311,3 +311,62 @@ SELECT player_id, deck, count(*) AS tournaments, coalesce(sum(w), 0)::BIGINT AS
 FROM deck_cards LEFT JOIN places USING (tournament_id, player_id) LEFT JOIN scores USING (tournament_id, player_id)
 GROUP BY player_id, deck
 """
+
+# One row per list with a deck, and the distinct card names played in it.
+LIST_CARDS_CTES = BASE_CTES + """,
+list_cards AS (
+  SELECT DISTINCT d.tournament_id, d.player_id, d.deck,
+         if(l.card_type LIKE 'Pok%' AND contains(l.card_name, ' ('),
+            left(l.card_name, length(l.card_name) - strpos(reverse(l.card_name), '( ') - 1), l.card_name) AS card_name
+  FROM deck_cards d JOIN lines l
+    ON l.tournament_id = d.tournament_id AND l.player_id IS NOT DISTINCT FROM d.player_id
+  WHERE l.card_name IS NOT NULL
+)"""
+
+CARD_IMPACT_BY_DECK_SQL = LIST_CARDS_CTES + """,
+scores AS (
+  SELECT tournament_id, player_id, count(*) FILTER (winner_looser = 'Winner') AS w,
+         count(*) FILTER (winner_looser = 'Looser') AS l FROM labelled GROUP BY ALL
+),
+played AS (SELECT DISTINCT deck, card_name FROM list_cards),
+every_list AS (SELECT d.*, coalesce(w, 0) AS w, coalesce(l, 0) AS l FROM deck_cards d LEFT JOIN scores USING (tournament_id, player_id)),
+sides AS (
+  SELECT p.deck, p.card_name, e.w, e.l, EXISTS (
+    SELECT 1 FROM list_cards c WHERE c.tournament_id = e.tournament_id AND c.card_name = p.card_name
+       AND c.player_id IS NOT DISTINCT FROM e.player_id) AS has
+  FROM played p JOIN every_list e USING (deck)
+)
+SELECT deck, card_name, count(*) FILTER (has) AS lists_with, count(*) FILTER (NOT has) AS lists_without,
+       sum(w) FILTER (has) / nullif(sum(w + l) FILTER (has), 0) AS win_rate_with,
+       sum(w) FILTER (NOT has) / nullif(sum(w + l) FILTER (NOT has), 0) AS win_rate_without
+FROM sides GROUP BY deck, card_name
+"""
+
+CARD_SWAP_TRENDS_SQL = LIST_CARDS_CTES + """,
+numbered AS (
+  SELECT d.tournament_id, d.player_id, d.deck, row_number() OVER (PARTITION BY d.player_id, d.deck ORDER BY t.date, t.id) AS n
+  FROM deck_cards d JOIN docs t ON t.id = d.tournament_id
+),
+names AS (SELECT n.player_id, n.deck, n.n, c.card_name FROM numbered n JOIN list_cards c
+          ON c.tournament_id = n.tournament_id AND c.player_id IS NOT DISTINCT FROM n.player_id),
+added AS (SELECT * FROM names a WHERE n > 1 AND NOT EXISTS (SELECT 1 FROM names b
+          WHERE b.player_id IS NOT DISTINCT FROM a.player_id AND b.deck = a.deck AND b.n = a.n - 1 AND b.card_name = a.card_name)),
+dropped AS (SELECT * FROM names a WHERE EXISTS (SELECT 1 FROM numbered b
+          WHERE b.player_id IS NOT DISTINCT FROM a.player_id AND b.deck = a.deck AND b.n = a.n + 1)
+          AND NOT EXISTS (SELECT 1 FROM names b
+          WHERE b.player_id IS NOT DISTINCT FROM a.player_id AND b.deck = a.deck AND b.n = a.n + 1 AND b.card_name = a.card_name))
+SELECT card_name, sum(a)::BIGINT AS added, sum(d)::BIGINT AS dropped
+FROM (SELECT card_name, 1 AS a, 0 AS d FROM added UNION ALL SELECT card_name, 0, 1 FROM dropped) GROUP BY card_name
+"""
+
+DECK_FIELD_OUTLOOK_SQL = BASE_CTES + f""",
+days AS (SELECT id AS tournament_id, {_DAY.format(c='date')} AS day FROM docs),
+field AS (
+  SELECT deck, count(*) AS players, count(*) / sum(count(*)) OVER () AS share
+  FROM deck_cards JOIN days USING (tournament_id) WHERE day > (SELECT max(day) FROM days) - 28 GROUP BY deck
+),
+records AS (SELECT deck1, deck2, sum(win_deck1) / count(*) AS rate FROM matchups WHERE deck2 IS NOT NULL GROUP BY ALL)
+SELECT f.deck, f.players, f.share, coalesce(sum(o.share), 0) AS covered_share, sum(o.share * r.rate) / sum(o.share) AS expected_win_rate
+FROM field f LEFT JOIN (records r JOIN field o ON o.deck = r.deck2) ON r.deck1 = f.deck
+GROUP BY f.deck, f.players, f.share
+"""

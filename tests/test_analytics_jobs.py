@@ -27,6 +27,9 @@ CASES = [
     (aj.evolution_lines, asql.EVOLUTION_LINES_SQL),
     (aj.matchup_stats_weekly, asql.MATCHUP_STATS_WEEKLY_SQL),
     (aj.deck_usage_by_player, asql.DECK_USAGE_BY_PLAYER_SQL),
+    (aj.card_impact_by_deck, asql.CARD_IMPACT_BY_DECK_SQL),
+    (aj.card_swap_trends, asql.CARD_SWAP_TRENDS_SQL),
+    (aj.deck_field_outlook, asql.DECK_FIELD_OUTLOOK_SQL),
 ]
 
 
@@ -50,3 +53,23 @@ def test_evolution_cycle_gives_null(spark):
     got = {r.name: (r.root, r.depth) for r in evolution_lines(cards).collect()}
     assert got == {"A": ("A", 0), "B": ("A", 1), "C": ("A", 2), "X": (None, None),
                    "Y": (None, None), "Z": ("Z", 0)}
+
+
+def test_release_shifts_compare_four_weeks(spark):
+    from datetime import date
+
+    from decklake.operators.deck_choices import set_release_shifts
+
+    # Made-up decks around one release; the other release texts cannot be read or have no events.
+    days = spark.createDataFrame([
+        (date(2024, 11, 3), "A", 9), (date(2024, 11, 4), "A", 1), (date(2024, 12, 1), "B", 3),
+        (date(2024, 12, 2), "A", 2), (date(2024, 12, 29), "A", 3), (date(2024, 12, 30), "B", 9)],
+        "day date, deck string, players long")
+    sets = spark.createDataFrame([("02 Dec 24",), ("02 Dec 24",), ("soon",), ("",), (None,), ("31 Feb 25",), ("1 Jan 20",)],
+                                 "release_date string")
+    assert {tuple(r) for r in set_release_shifts(days, sets).collect()} == {
+        (date(2024, 12, 2), "A", 1, 5, 0.25, 1.0), (date(2024, 12, 2), "B", 3, 0, 0.75, 0.0)}
+
+
+def test_release_shifts_read_the_stored_set_list(spark):
+    assert aj.set_release_shifts(spark, data_dir("sf0.001")).count() > 0
