@@ -1,4 +1,4 @@
-"""Broadcast a join side only when its size is proven small."""
+"""Joins that hold at any size: broadcasts behind a size check, lookups that spread hot keys."""
 
 from __future__ import annotations
 
@@ -21,3 +21,15 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> D
     is returned unchanged and Spark plans a shuffle join.
     """
     return F.broadcast(df) if frame_bytes(df) <= max_bytes else df
+
+
+def spread_lookup(df: DataFrame, table: DataFrame, key: str, spread_by: str, parts: int = 16) -> DataFrame:
+    """Left-join ``table``, which has one row per ``key``, to ``df``.
+
+    The rows of one key are spread over ``parts`` tasks by a hash of
+    ``spread_by``, and ``table`` is repeated for each part, so a key that most
+    rows share does not end up in one task.
+    """
+    part = F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int")
+    repeated = table.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return df.withColumn("_part", part).join(repeated, [key, "_part"], "left").drop("_part")

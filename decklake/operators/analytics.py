@@ -208,7 +208,8 @@ def _decks_with_day(docs: DataFrame, cards: DataFrame) -> DataFrame:
             .join(days, "tournament_id"))
 
 
-def _shares(counts: DataFrame, group: str, value: str, out: str) -> DataFrame:
+def with_shares(counts: DataFrame, group: str, value: str, out: str) -> DataFrame:
+    """Add ``out``, each row's part of the sum of ``value`` over its ``group``."""
     totals = counts.groupBy(group).agg(F.sum(value).alias("_total"))
     return counts.join(totals, group).withColumn(out, F.col(value) / F.col("_total")).drop("_total")
 
@@ -218,7 +219,7 @@ def deck_popularity_weekly(docs: DataFrame, cards: DataFrame) -> DataFrame:
     rows = (_decks_with_day(docs, cards).filter(F.col("day").isNotNull())
             .withColumn("week_start", week_start("day")))
     counts = rows.groupBy("week_start", "deck").agg(F.count(F.lit(1)).alias("players"))
-    return _shares(counts, "week_start", "players", "share")
+    return with_shares(counts, "week_start", "players", "share")
 
 
 def set_adoption_weekly(docs: DataFrame) -> DataFrame:
@@ -228,7 +229,7 @@ def set_adoption_weekly(docs: DataFrame) -> DataFrame:
              .join(days.filter(F.col("day").isNotNull()), "tournament_id")
              .withColumn("week_start", week_start("day")))
     counts = lines.groupBy("week_start", "set_code").agg(F.count(F.lit(1)).alias("lines"))
-    return _shares(counts, "week_start", "lines", "share")
+    return with_shares(counts, "week_start", "lines", "share")
 
 
 def mirror_match_share(matchups: DataFrame) -> DataFrame:
@@ -293,7 +294,7 @@ def country_meta_share(docs: DataFrame, cards: DataFrame) -> DataFrame:
     rows = (decks.join(_best_placing(docs), ["tournament_id", "player_id"])
             .filter(F.col("country").isNotNull()))
     counts = rows.groupBy("country", "deck").agg(F.count(F.lit(1)).alias("players"))
-    return _shares(counts, "country", "players", "share")
+    return with_shares(counts, "country", "players", "share")
 
 
 def matchup_stats_weekly(stats: DataFrame, docs: DataFrame) -> DataFrame:
