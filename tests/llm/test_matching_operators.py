@@ -112,6 +112,21 @@ def test_benchmark_passages_are_found_with_words_replaced(spark, documents):
     assert contaminated(docs, bench.limit(0)).count() == 0 and decontaminate(docs.limit(0), bench).count() == 0
 
 
+def test_part_of_a_long_benchmark_item_is_found_where_its_words_line_up(spark, documents):
+    rng = random.Random(5)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(4)) for _ in range(3000)]
+    text = lambda n: " ".join(rng.choice(words) for _ in range(n))
+    item = text(59).split()
+    part = item[20:45]
+    replaced = [w if k % 6 else "other" for k, w in enumerate(part)]
+    shifted = item[:10] + ["new"] + item[10:20] + ["new", "new"] + item[20:30]
+    scattered = " ".join(" ".join(item[k:k + 8]) + " " + text(100) for k in range(0, 48, 8))
+    rows = [(1, " ".join(part)), (2, " ".join(replaced)), (3, " ".join(shifted)), (4, " ".join(item[:9])), (5, scattered)]
+    docs = documents([(n, f"{text(40)} {t} {text(40)}") for n, t in rows])
+    found = {r.doc_id: r for r in contaminated(docs, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()}
+    assert set(found) == {1, 2, 3} and found[1].share == pytest.approx(25 / 59, abs=0.04)
+
+
 def test_vector_links_agree_with_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(40, 16))
