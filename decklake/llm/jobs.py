@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from decklake.llm.decontamination import contaminated
 from decklake.llm.embedding_dedup import near_duplicate_vectors
 from decklake.llm.language_id import identify_language, learn_profiles
-from decklake.llm.mixing import plan_mix
+from decklake.llm.mixing import draw_mix, plan_mix, word_count
 from decklake.llm.packaging import ship_package
 from decklake.llm.pseudonyms import pseudonymize
 from decklake.llm.simhash import near_duplicates
@@ -37,11 +37,16 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a mix of 1.5 times the corpus takes, sources weighing 5, 2, 1 in turn."""
-    mixed = plan_mix(_table(spark, folder, "documents").select("doc_id", "source", "text"))
-    return mixed.select("doc_id", F.col("mix_size").alias("size"), F.col("mix_source_size").alias("source_size"),
-                        F.col("mix_target").cast("double").alias("target"),
-                        F.aggregate("mix_copies", F.lit(0).cast("long"), lambda a, c: a + c["words"]).alias("taken"))
+    """Mix 1.5 times the corpus, sources weighing 5, 2, 1 in turn, and count the words it holds of each document."""
+    docs = _table(spark, folder, "documents").select("doc_id", "source", "text")
+    planned = plan_mix(docs)
+    # Written as a mix is for use, so that the counts are those of the finished texts in their shards.
+    path = f"{checkpoint_dir(spark)}/mix-{uuid.uuid4().hex}"
+    draw_mix(planned, ["doc_id", "text"]).write.parquet(path)
+    taken = (spark.read.parquet(path).groupBy(F.col("doc_id").alias("of")).agg(F.sum(word_count(F.col("text"))).alias("taken")))
+    return (planned.join(taken, F.col("doc_id").eqNullSafe(F.col("of")), "left")
+            .select("doc_id", F.col("mix_size").alias("size"), F.col("mix_source_size").alias("source_size"),
+                    F.col("mix_target").cast("double").alias("target"), F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

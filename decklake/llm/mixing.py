@@ -205,14 +205,19 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float =
     return plain.select(columns).union(ending.select(columns))
 
 
+def draw_mix(planned: DataFrame, columns: Sequence[str], seed: int = SEED) -> DataFrame:
+    """The documents as ``planned`` by ``plan_mix`` takes them, with ``columns``: shard by shard, shuffled within each shard."""
+    taken = planned.select("*", F.posexplode("mix_copies").alias("mix_pass", "mix_copy"))
+    text = F.when(F.col("mix_copy.words") < F.col("mix_size"), first_words(F.col("text"), F.col("mix_copy.words"))).otherwise(F.col("text"))
+    shuffled = F.xxhash64("mix_pass", "doc_id", F.lit(seed + 1))
+    return (taken.withColumn("text", text).repartition("mix_copy.shard")
+            .sortWithinPartitions("mix_copy.shard", shuffled).select(*columns))
+
+
 def mix_sources(docs: DataFrame, **settings) -> DataFrame:
     """The mixed documents, columns as in ``docs``: shard by shard, shuffled within each shard.
 
     A row comes once for each time the mix takes it; the row where a source's
     target ends is cut after its last word taken. Settings as for ``plan_mix``.
     """
-    taken = plan_mix(docs, **settings).select("*", F.posexplode("mix_copies").alias("mix_pass", "mix_copy"))
-    text = F.when(F.col("mix_copy.words") < F.col("mix_size"), first_words(F.col("text"), F.col("mix_copy.words"))).otherwise(F.col("text"))
-    shuffled = F.xxhash64("mix_pass", "doc_id", F.lit(settings.get("seed", SEED) + 1))
-    return (taken.withColumn("text", text).repartition("mix_copy.shard")
-            .sortWithinPartitions("mix_copy.shard", shuffled).select(docs.columns))
+    return draw_mix(plan_mix(docs, **settings), docs.columns, settings.get("seed", SEED))
