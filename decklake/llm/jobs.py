@@ -42,7 +42,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     planned = plan_mix(docs)
     # Written as a mix is for use, so that the counts are those of the finished texts in their shards.
     path = f"{checkpoint_dir(spark)}/mix-{uuid.uuid4().hex}"
-    draw_mix(planned, ["doc_id", "text"]).write.parquet(path)
+    draw_mix(planned, ["doc_id", "text"]).write.option("compression", "zstd").parquet(path)
     taken = (spark.read.parquet(path).groupBy(F.col("doc_id").alias("of")).agg(F.sum(word_count(F.col("text"))).alias("taken")))
     return (planned.join(taken, F.col("doc_id").eqNullSafe(F.col("of")), "left")
             .select("doc_id", F.col("mix_size").alias("size"), F.col("mix_source_size").alias("source_size"),
