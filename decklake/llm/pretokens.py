@@ -10,8 +10,9 @@ from __future__ import annotations
 import re
 from struct import pack
 
-# Pieces a worker remembers at most; it then starts afresh. Results do not depend on it.
-REMEMBERED = 800_000
+# Pieces a worker gathers before it drops those not met since the last time it had gathered as many.
+# It holds twice as many at most. Results do not depend on it.
+REMEMBERED = 500_000
 # A longer piece is encoded each time it comes, so that the memory stays bounded.
 LONGEST = 48
 
@@ -49,29 +50,43 @@ class PieceMemory(dict):
 
     def __init__(self, path: str, counts: bool):
         super().__init__()
+        self.older: dict = {}
         tokenizer = load_tokenizer(path)
         self.encode, self.merge = tokenizer.encode, tokenizer.model.tokenize
         self.normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else None
         self.counts, self.table = counts, _byte_letters()
 
     def __missing__(self, piece: str):
-        plain = _PLAIN.fullmatch(piece)
-        if plain is None:
-            ids = self.encode(piece, add_special_tokens=False).ids
-            value = len(ids) if self.counts else pack(f"<{len(ids)}I", *ids)
-        elif plain.end(1) < len(piece):
-            parts = [self[p] for p in plain.groups() if p]
-            value = sum(parts) if self.counts else b"".join(parts)
-        else:
-            word = self.normalize(piece) if self.normalize else piece
-            tokens = self.merge(word.encode().decode("latin-1").translate(self.table))
-            value = len(tokens) if self.counts else pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+        value = self.older.get(piece)
+        if value is None:
+            value = self.tokenize(piece)
         if len(piece) <= LONGEST:
             if len(self) >= REMEMBERED:
+                self.older = dict(self)
                 self.clear()
             self[piece] = value
         return value
 
+    def tokenize(self, piece: str):
+        """The value of a piece not met before."""
+        if piece.isascii() and (piece[1:] if piece[:1] == " " else piece).isalpha():
+            # The commonest case by far; in ASCII only the space is written differently.
+            return self.merged((self.normalize(piece) if self.normalize else piece).replace(" ", self.table[32]))
+        plain = _PLAIN.fullmatch(piece)
+        if plain is None:
+            ids = self.encode(piece, add_special_tokens=False).ids
+            return len(ids) if self.counts else pack(f"<{len(ids)}I", *ids)
+        if plain.end(1) < len(piece):
+            parts = [self[p] for p in plain.groups() if p]
+            return sum(parts) if self.counts else b"".join(parts)
+        word = self.normalize(piece) if self.normalize else piece
+        return self.merged(word.encode().decode("latin-1").translate(self.table))
+
+    def merged(self, shown: str):
+        """The value of one pre-token, written in the tokenizer's own letters."""
+        tokens = self.merge(shown)
+        return len(tokens) if self.counts else pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+
 
 _memories: dict[tuple[str, bool], PieceMemory] = {}
 

@@ -30,11 +30,12 @@ def encode_block(ids: np.ndarray) -> dict[str, object]:
     Each value takes one to four little-endian bytes in ``data``; ``control``
     holds the number of extra bytes, two bits a value.
     """
-    distinct, place, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), dtype="<u4")
-    rank[order] = np.arange(len(order))
-    values = rank[place]
+    counts = np.bincount(ids)
+    distinct = np.flatnonzero(counts)
+    order = np.argsort(-counts[distinct], kind="stable")
+    rank = np.zeros(len(counts), dtype="<u4")
+    rank[distinct[order]] = np.arange(len(order))
+    values = rank[ids]
     extra = (values > 0xFF).astype(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF)
     fours = np.zeros(-(-len(values) // 4) * 4, dtype=np.uint8)
     fours[:len(values)] = extra
