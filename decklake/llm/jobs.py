@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from decklake.llm.alignment import align_tokenizers
 from decklake.llm.byte_bpe import decode_ids, encode_text
 from decklake.llm.decontamination import contaminated
 from decklake.llm.embedding_dedup import near_duplicate_vectors
@@ -111,3 +112,8 @@ def document_byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
     coded = _table(spark, folder, "documents").select("doc_id", encode_text("text", path).alias("ids"))
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                         F.sha2(decode_ids("ids", path), 256).alias("decoded_sha256"))
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a sentencepiece tokenizer cut every document, compared."""
+    return align_tokenizers(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))

@@ -22,16 +22,20 @@ LONGEST = 48
 _LETTERS, _MARKS = "[A-Za-zÀ-ÖØ-öø-įı-ɏ]+", "[.,;:!?]+"
 _PLAIN = re.compile(f"( ?{_LETTERS})({_MARKS})?(?:(\n)({_LETTERS})({_MARKS})?)?")
 
-_tokenizers: dict[str, object] = {}
+_tokenizers: dict[tuple[str, bool], object] = {}
 
 
-def load_tokenizer(path: str):
-    """The tokenizer of a JSON file, read once per Python process."""
-    if path not in _tokenizers:
+def load_tokenizer(path: str, specials_as_text: bool = False):
+    """The tokenizer of a JSON file, read once per Python process.
+
+    With ``specials_as_text`` a special token's string inside a text is ordinary text.
+    """
+    if (path, specials_as_text) not in _tokenizers:
         from tokenizers import Tokenizer
 
-        _tokenizers[path] = Tokenizer.from_file(path)
-    return _tokenizers[path]
+        tokenizer = _tokenizers[path, specials_as_text] = Tokenizer.from_file(path)
+        tokenizer.encode_special_tokens = specials_as_text
+    return _tokenizers[path, specials_as_text]
 
 
 def _byte_letters() -> dict[int, str]:
@@ -48,10 +52,10 @@ class PieceMemory(dict):
     tokenizer's full path, which gives the same ids more slowly.
     """
 
-    def __init__(self, path: str, counts: bool):
+    def __init__(self, path: str, counts: bool = False, specials_as_text: bool = False):
         super().__init__()
         self.older: dict = {}
-        tokenizer = load_tokenizer(path)
+        tokenizer = load_tokenizer(path, specials_as_text)
         self.encode, self.merge = tokenizer.encode, tokenizer.model.tokenize
         self.normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else None
         self.counts, self.table = counts, _byte_letters()
