@@ -21,15 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from decklake.functions.sizing import MAX_BROADCAST_BYTES, frame_bytes, spread_lookup
-from decklake.llm.pretokens import PieceMemory, load_tokenizer
+from decklake.llm.pretokens import PieceMemory, load_tokenizer, pieces_with_space
 from decklake.session import checkpoint_dir
 
 # A longer text is cut into chunks of about so many characters.
 CHUNK_CHARS = 100_000
 # Fragments that one task composes at each level of the tree.
 FAN_IN = 8
-# Words a worker gathers before it drops those not met since the last time it had gathered as many.
-REMEMBERED = 300_000
 
 FRAGMENT_COLUMNS = "row long, chunk long, whole boolean, a binary, b binary, a_cells binary, b_cells binary"
 SUMMARY_COLUMNS = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, times array<int>"
@@ -69,8 +67,15 @@ def make_fragment(a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.n
     return Fragment(a, b, cells(a_ends), cells(b_ends))
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and how often each comes; for the few of one document this beats np.unique."""
+    values = np.sort(values)
+    starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
+    return values[starts], np.diff(starts, append=len(values))
+
+
 class TokenPair:
-    """Both tokenizers in one worker: the bytes of every id, and the ids of the words met last."""
+    """Both tokenizers in one worker, and the bytes of every id."""
 
     def __init__(self, a_path: str, b_path: str):
         from sentencepiece import SentencePieceProcessor
@@ -86,31 +91,15 @@ class TokenPair:
         self.a_sizes, self.b_sizes = (np.array(list(map(len, t)), dtype=np.int64) for t in (self.a_bytes, self.b_bytes))
         numbers = range(max(len(self.a_bytes), len(self.b_bytes)))
         self.comma, self.bar, self.semicolon = (np.array([f"{n}{mark}" for n in numbers], dtype=object) for mark in ",|;")
-        self.known: dict[str, tuple[bytes, bytes] | None] = {}
-        self.older: dict[str, tuple[bytes, bytes] | None] = {}
-
-    def encode_word(self, word: str) -> tuple[bytes, bytes] | None:
-        """Ids of both tokenizers, as uint32 bytes, for a word with its leading space; None if the bytes of either differ from it."""
-        a = self.first.tokenize(word)
-        b = self.second.encode(word[1:])
-        text = word.encode()
-        if (b"".join([self.a_bytes[n] for n in np.frombuffer(a, dtype="<u4")]) != text
-                or b"".join([self.b_bytes[n] for n in b]) != text):
-            return None
-        return a, np.array(b, dtype="<u4").tobytes()
 
     def fragment(self, text: str) -> Fragment | None:
         """The fragment of a text that begins with a space; None if either tokenizer's bytes differ from it."""
-        found = []
-        if len(self.known) >= REMEMBERED:
-            self.known, self.older = {}, self.known
-        for word in words_with_space(text):
-            if word not in self.known:
-                self.known[word] = self.older[word] if word in self.older else self.encode_word(word)
-            found.append(self.known[word])
-        if None in found:
+        encoded = text.encode()
+        a = np.frombuffer(b"".join(map(self.first.__getitem__, pieces_with_space(text))), dtype="<u4")
+        b = self.second.encode(text[1:])
+        if b"".join(map(self.a_bytes.__getitem__, a.tolist())) != encoded or b"".join(map(self.b_bytes.__getitem__, b)) != encoded:
             return None
-        a, b = (np.frombuffer(b"".join(ids), dtype="<u4") for ids in zip(*found))
+        b = np.array(b, dtype="<u4")
         return make_fragment(a, b, np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b]))
 
     def summary(self, whole: Fragment | None) -> tuple:
@@ -123,9 +112,9 @@ class TokenPair:
             return NO_TOKENS
         a, b = whole.a, whole.b
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
-        ends = np.union1d(a_ends, b_ends)
+        ends, _ = _distinct(np.concatenate([a_ends, b_ends]))
         links = (a[np.searchsorted(a_ends, ends)].astype(np.int64) << 32) | b[np.searchsorted(b_ends, ends)]
-        pairs, times = np.unique(links, return_counts=True)
+        pairs, times = _distinct(links)
         # The last cell is empty, as both tokenizers end with the text.
         a_upto, b_upto = np.cumsum(whole.a_cells[:-1], dtype=np.int64), np.cumsum(whole.b_cells[:-1], dtype=np.int64)
         written = np.empty(len(a) + len(b), dtype=object)
@@ -137,19 +126,8 @@ class TokenPair:
         return len(a), len(b), len(a_upto), len(ends), digest, pairs, times
 
 
+# Before a single space that a word follows: neither tokenizer has a token that reaches across such a place.
 _SAFE_CUT = re.compile(r"(?<! ) (?=\S)")
-_ODD_SPACE = re.compile(r" (?:\s|$)")
-
-
-def words_with_space(text: str) -> list[str]:
-    """Cut a text that begins with a space before every single space that a word follows.
-
-    Neither tokenizer has a token that reaches across such a place.
-    """
-    if not _ODD_SPACE.search(text):
-        return [" " + word for word in text[1:].split(" ")]
-    cuts = [m.start() for m in _SAFE_CUT.finditer(text, 1)]
-    return [text[i:j] for i, j in zip([0, *cuts], [*cuts, len(text)])]
 
 
 def chunks_of(text: str, size: int) -> Iterator[str]:
