@@ -21,10 +21,12 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 # Rows that one query takes at most, and position rows that its steps may add up to. A longer word goes
 # alone, and a query that reaches its steps is continued by the next, so neither changes a result.
-QUERY_ROWS = 1_000_000
-STEP_ROWS = 30_000_000
+QUERY_ROWS = 300_000
+STEP_ROWS = 10_000_000
+# Characters of text that are held as single words at a time.
+SPLIT_CHARS = 1_000_000
 # Words a worker gathers before it drops those not met since the last time it had gathered as many.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 # Each step contracts every word's pair of least rank, at its leftmost place and wherever else it comes
 # without overlap: in a run of overlapping pairs (aaaa) that is each second one, from the left.
@@ -128,15 +130,23 @@ class ByteBpe:
             self.known.update(zip([w for w, _ in new], self.merge_words([b for _, b in new])))
 
     def encode(self, texts: pd.Series) -> Iterator[bytes]:
-        split = [self.split(t) if t else [] for t in texts]
+        split, size = [], 0
+        for text in texts:
+            split.append(self.split(text) if text else [])
+            size += len(text or "")
+            if size >= SPLIT_CHARS:
+                yield from self.join_ids(split)
+                split, size = [], 0
+        yield from self.join_ids(split)
+
+    def join_ids(self, split: list[list[str]]) -> list[bytes]:
         self.learn(set().union(*split))
-        for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def decode(self, coded: list[bytes]) -> list[bytes]:
         """The bytes of each list of ids; long lists are cut into several queries."""
         out: list[list[str]] = [[] for _ in coded]
-        tokens = np.frombuffer(b"".join(coded), dtype="<u4").astype(np.int32)
+        tokens = np.frombuffer(b"".join(coded), dtype="<i4")
         texts = np.repeat(np.arange(len(coded), dtype=np.int32), [len(c) // 4 for c in coded])
         for start in range(0, len(tokens), QUERY_ROWS):
             part = slice(start, start + QUERY_ROWS)
