@@ -42,6 +42,11 @@ def ascii_only(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), r"[^\x00-\x7F]", "")
 
 
+def strip_space(c: Column | str) -> Column:
+    """The text without the white space around it, as Unicode defines white space."""
+    return F.regexp_replace(_col(c), r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z", "")
+
+
 def parse_event_date(c: Column | str) -> Column:
     """Parse ``yyyy-MM-ddTHH:mm:ss.000Z`` into TIMESTAMP_NTZ; null when invalid.
 

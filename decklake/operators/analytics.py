@@ -16,6 +16,7 @@ from decklake.functions.columns import (
     is_creature,
     parse_event_date,
     parse_player_count,
+    strip_space,
     url_set_code,
     week_start,
 )
@@ -24,8 +25,6 @@ from decklake.operators import warehouse as wh
 from decklake.operators.staging import labelled_results, match_rows, stage_decklists
 from decklake.session import checkpoint_dir
 
-_UNICODE_EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
-
 
 def catalog_summary(cards: DataFrame) -> DataFrame:
     """Cards, creatures and trainers per set code read from the card URL."""
@@ -174,7 +173,7 @@ def player_records(docs: DataFrame) -> DataFrame:
 
 def organizer_activity(docs: DataFrame) -> DataFrame:
     """Tournaments, entrants and first and last event per normalised organizer."""
-    key = F.lower(F.regexp_replace("organizer", _UNICODE_EDGE_SPACE, ""))
+    key = F.lower(strip_space("organizer"))
     rows = docs.select(key.alias("organizer_key"), "id",
                        parse_player_count("nb_players").alias("n"),
                        parse_event_date("date").alias("d"))

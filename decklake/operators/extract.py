@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from decklake.functions import html as html_tree
 from decklake.functions import pages as readers
+from decklake.functions.columns import strip_space
 from decklake.functions.sizing import broadcast_if_small
 
 # The page readers travel with each task by value, so executors need no
@@ -196,39 +197,37 @@ CARD_ELEMENTS = {
 }
 
 
-def _strip(c: Column) -> Column:
-    return F.regexp_replace(c, r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z", "")
-
-
 def card_fields() -> dict[str, Column]:
     """The text fields of a catalog record, from the pieces of the elements in ``CARD_ELEMENTS``; '' when absent."""
     def shown(element: str) -> Column:
-        return _strip(F.coalesce(F.array_join(element, ""), F.lit("")))
+        return strip_space(F.coalesce(F.array_join(element, ""), F.lit("")))
 
     def line(element: str) -> Column:
         return F.translate(shown(element), "\r\n", "  ")
 
     def without(c: Column, label: str) -> Column:
-        return _strip(F.replace(c, F.lit(label), F.lit("")))
+        return strip_space(F.replace(c, F.lit(label), F.lit("")))
 
-    def trait(label: str) -> Column:
-        return F.coalesce(without(F.get(F.filter("traits", lambda t: t.contains(label)), F.lit(0)), label), F.lit(""))
+    def last_trait(label: str, unless: str | None = None) -> Column:
+        # A piece counts for one label only, and the last piece of a label is shown.
+        pieces = F.filter("traits", lambda t: t.contains(label) & ~t.contains(unless) if unless else t.contains(label))
+        return F.coalesce(without(F.try_element_at(pieces, F.lit(-1)), label), F.lit(""))
 
     kind, origin = F.substring_index(line("type"), " - ", 1), F.regexp_extract(line("type"), r"^.*? - (.*)$", 1)
-    title = F.transform(F.split(line("title"), " - "), _strip)
+    title = F.transform(F.split(line("title"), " - "), strip_space)
     return {
         "name": line("name"),
-        "card_type": _strip(kind),
+        "card_type": strip_space(kind),
         "stage": F.regexp_extract(origin, "Basic|Stage [12]", 0),
-        "evolves_from": _strip(F.regexp_extract(origin, r"(?U)Evolves from\s+(.*)", 1)),
+        "evolves_from": strip_space(F.regexp_extract(origin, r"(?U)Evolves from\s+(.*)", 1)),
         "element_type": F.coalesce(F.get(title, F.lit(1)), F.lit("")),
         "hp": F.coalesce(without(F.get(title, F.lit(2)), "HP"), F.lit("")),
         "attack": F.regexp_replace(line("attack"), r"(?U)^\S+\s+", ""),
         "attack_effect": line("attack_effect"),
         "ability": without(line("ability"), "Ability:"),
         "ability_effect": line("ability_effect"),
-        "weakness": trait("Weakness:"),
-        "retreat": trait("Retreat:"),
+        "weakness": last_trait("Weakness:"),
+        "retreat": last_trait("Retreat:", unless="Weakness:"),
         "illustrator": without(shown("artist"), "Illustrated by"),
         "flavor_text": shown("flavor"),
         "extension": shown("set"),
@@ -267,6 +266,6 @@ def extract_sets(pages: DataFrame, base: str = CARDS_BASE) -> DataFrame:
     # The code begins at the last capital A.
     code = F.regexp_extract(title, "(?s)A([^A]*)\\z", 1)
     has_code = title.contains("A")
-    return rows.select("pos", F.when(has_code, _strip(F.regexp_extract(title, "(?s)^(.*)A", 1))).otherwise(title).alias("name"),
-                       F.when(has_code, F.concat(F.lit("A"), _strip(code))).otherwise("").alias("code"),
+    return rows.select("pos", F.when(has_code, strip_space(F.regexp_extract(title, "(?s)^(.*)A", 1))).otherwise(title).alias("name"),
+                       F.when(has_code, F.concat(F.lit("A"), strip_space(code))).otherwise("").alias("code"),
                        F.get("cells", F.lit(1)).alias("release_date"), F.get("cells", F.lit(2)).alias("n_cards"))

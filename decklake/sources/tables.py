@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from decklake import schemas
+from decklake.operators.documents import latest_rows
 from decklake.sources.fsutil import current
 
 
@@ -106,11 +107,7 @@ def read_pages_files(spark: SparkSession, path: str, url_prefix: str) -> DataFra
 def latest_pages(pages: DataFrame, ok_only: bool = False) -> DataFrame:
     """One row per URL: the latest fetch, or with ``ok_only`` the latest status-200 fetch.
 
-    Fetches of one URL are few, so the window partition stays small however
-    many pages there are.
+    Page texts are read where they are stored and never shuffled
+    (see :func:`decklake.operators.documents.latest_rows`).
     """
-    if ok_only:
-        pages = pages.filter(F.col("status") == 200)
-    w = Window.partitionBy("url").orderBy(F.col("fetched_at").desc())
-    return (pages.withColumn("_rn", F.row_number().over(w))
-            .filter(F.col("_rn") == 1).drop("_rn"))
+    return latest_rows(pages.filter(F.col("status") == 200) if ok_only else pages, "url", "fetched_at")

@@ -187,6 +187,25 @@ def test_every_field_of_a_card_page(spark):
         2: ("Bag", "Trainer", *[""] * 13)}
 
 
+def test_last_trait_of_a_label_counts_and_a_piece_has_one_label(spark):
+    # Made-up pages with repeated and combined traits.
+    traits = ["Weakness: Fire<br>Weakness: Water<br>Retreat: 1<br>Retreat: 3", "Retreat: 2<br>Weakness: Fire Retreat: 1", "Retreat: 4"]
+    base = "https://cards.deckclash.example"
+    pages = spark.createDataFrame([(f"{base}/cards/A1/{n}", f"<p class='card-text-wrr'>{t}</p>") for n, t in enumerate(traits)], "url string, html string")
+    links = spark.createDataFrame([("/cards/A1", 1, n + 1, f"/cards/A1/{n}") for n in range(3)], "set_path string, set_pos int, pos int, card_url string")
+    rows = ex.extract_cards(pages, links).orderBy("pos").select("weakness", "retreat").collect()
+    assert [tuple(r) for r in rows] == [("Water", "3"), ("Fire Retreat: 1", "2"), ("", "4")]
+
+
+def test_card_links_keep_order_and_repeats(spark):
+    base = "https://cards.deckclash.example"
+    page = "<a href='/cards/A1/2'>x</a><a href='/cards/A1/2'>x</a><a href='/cards/A1a/7'>other set</a><a href='/cards/A1/1'>y</a>"
+    pages = spark.createDataFrame([(f"{base}/cards/A1", page), (f"{base}/cards/A2", "<a href='/cards/A2/9'>z</a>")], "url string, html string")
+    rows = ex.extract_card_links(pages, ["/cards/A2", "/cards/A1", "/cards/A3"]).orderBy("set_pos", "pos").collect()
+    assert [tuple(r) for r in rows] == [("/cards/A2", 1, 1, "/cards/A2/9"), ("/cards/A1", 2, 1, "/cards/A1/2"),
+                                        ("/cards/A1", 2, 2, "/cards/A1/2"), ("/cards/A1", 2, 3, "/cards/A1/1")]
+
+
 def test_set_rows_split_at_last_capital_a(spark):
     page = ("<table class='data-table sets-table striped'><tr><th>h</th></tr>"
             "<tr><td><a>Promo <span>P-A</span></a></td><td> 01 Oct 24 </td><td>22</td></tr>"

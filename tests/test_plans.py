@@ -2,11 +2,14 @@
 
 import contextlib
 import io
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from decklake.plans import analytics_jobs as aj
 from decklake.plans import warehouse_jobs as wj
+from decklake.sources.tables import latest_pages, read_pages
 from tests.helpers import data_dir
 
 RELATIONAL = [
@@ -45,3 +48,11 @@ def test_flagship_reads_only_needed_columns(spark):
     # The deck side reads players (and within them only ids and card URLs);
     # the result side reads matches; neither reads both.
     assert all(not ("match_results" in s and "decklist" in s) for s in docs)
+
+
+def test_page_texts_are_not_shuffled(spark):
+    pages = latest_pages(read_pages(spark, data_dir("sf0.001")), ok_only=True)
+    exchanges = re.findall(r"Exchange\nInput \[\d+\]: (.*)", _plan(pages))
+    assert all("html" not in columns for columns in exchanges)
+    once = read_pages(spark, data_dir("sf0.001")).where("status = 200").groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
+    assert pages.count() == once.count() == pages.join(once, ["url", "fetched_at"]).count()
