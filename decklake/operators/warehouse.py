@@ -18,11 +18,11 @@ from decklake.functions.sizing import broadcast_if_small
 from decklake.operators.staging import labelled_results, stage_decklists
 
 
-def played_creatures(docs: DataFrame) -> DataFrame:
-    """Distinct ``(card_type, card_name, card_url)`` of creature deck lines."""
+def played_creatures(docs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Distinct ``(card_type, card_name, card_url)`` of creature deck lines, per ``by`` group."""
     return (stage_decklists(docs)
             .filter(is_creature("card_type"))
-            .select("card_type", "card_name", "card_url")
+            .select(*by, "card_type", "card_name", "card_url")
             .distinct())
 
 
