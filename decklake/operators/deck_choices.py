@@ -5,6 +5,11 @@ Documents are the latest version per id, the catalog one row per URL.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +20,14 @@ from decklake.operators.staging import labelled_results, stage_decklists
 from decklake.session import checkpoint_dir
 
 WINDOW_DAYS = 28
+# A package of cards must be in this share of all lists.
+PACKAGE_SHARE = 0.02
+# An established deck has this share of the field, so there are at most 200 of them.
+ESTABLISHED_SHARE = 0.005
+# Even games added to each record of one deck against another, so that a few lucky ones decide nothing.
+EVEN_GAMES = 10
+# No deck may win more than this above one half against the mix.
+MIX_TOLERANCE = 0.002
 
 
 def deck_days(docs: DataFrame, cards: DataFrame) -> DataFrame:
@@ -24,19 +37,53 @@ def deck_days(docs: DataFrame, cards: DataFrame) -> DataFrame:
             .groupBy("day", "deck").agg(F.count(F.lit(1)).alias("players")))
 
 
+def printed_name() -> Column:
+    """Card name of a deck line; creature lines lose their last `` (`` and what follows."""
+    return F.when(is_creature("card_type"), F.regexp_replace("card_name", r"(?s)^(.*) \(.*$", "$1")).otherwise(F.col("card_name"))
+
+
 def lists_with_names(docs: DataFrame, cards: DataFrame) -> DataFrame:
     """One row per tournament and player with a deck: ``deck`` and the distinct card ``names`` played.
 
     Creature lines lose their last `` (`` and what follows, so printings of a card count as one.
     """
-    name = F.when(is_creature("card_type"), F.regexp_replace("card_name", r"(?s)^(.*) \(.*$", "$1")).otherwise(F.col("card_name"))
     names = (stage_decklists(docs).groupBy("tournament_id", "player_id")
-             .agg(F.collect_set(name).alias("names")).alias("n"))
+             .agg(F.collect_set(printed_name()).alias("names")).alias("n"))
     decks = wh.deck_cards(docs, cards).select("tournament_id", "player_id", "deck").alias("d")
     same = (F.col("d.tournament_id") == F.col("n.tournament_id")) & F.col("d.player_id").eqNullSafe(F.col("n.player_id"))
     return decks.join(names, same).select("d.tournament_id", "d.player_id", "deck", "names")
 
 
+def card_packages(docs: DataFrame, least_share: float = PACKAGE_SHARE) -> DataFrame:
+    """Groups of cards found together in at least ``least_share`` of all lists, and more often than chance would have it.
+
+    Frequent sets come from parallel pattern growth over the distinct cards of
+    each player's list. A set counts if no card can be added to it without
+    losing a list, so a package is shown whole and not with all its parts.
+    ``lift`` compares its share of the lists with the product of its cards' shares.
+    """
+    checkpoint_dir(docs.sparkSession)
+    lists = (stage_decklists(docs).groupBy("tournament_id", "player_id").agg(F.collect_set(printed_name()).alias("items"))
+             .where(F.size("items") > 0).select("items").checkpoint())
+    total = lists.count()
+    if not total:
+        return docs.sparkSession.createDataFrame([], "cards string, size int, lists long, share double, lift double")
+    # Half a list below the smallest count that is enough, so that rounding cannot exclude it.
+    enough = math.ceil(round(least_share * total, 6))
+    sets = (FPGrowth(itemsCol="items", minSupport=max(enough - 0.5, 0.5) / total).fit(lists).freqItemsets
+            .select(F.array_sort("items").alias("items"), F.col("freq").alias("lists")).checkpoint())
+    # A larger set with as many lists is frequent too, and one card more is enough to look at.
+    wider = (sets.where(F.size("items") > 2).select("lists", F.explode(F.transform("items", lambda c: F.array_remove("items", c))).alias("items"))
+             .groupBy("items").agg(F.max("lists").alias("kept")))
+    packages = (sets.where(F.size("items") > 1).join(wider, "items", "left").where("kept is null or kept < lists"))
+    single = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("card"), (F.col("lists") / total).alias("alone"))
+    chance = (packages.select("items", "lists", F.explode("items").alias("card")).join(broadcast_if_small(single), "card")
+              .groupBy("items", "lists").agg(F.product("alone").alias("chance")))
+    share = F.col("lists") / total
+    return (chance.select(F.array_join("items", " + ").alias("cards"), F.size("items").alias("size"), "lists", share.alias("share"),
+                          (share / F.col("chance")).alias("lift")).where("lift > 1"))
+
+
 def card_impact_by_deck(docs: DataFrame, cards: DataFrame) -> DataFrame:
     """Per deck and card: how lists with the card did, against lists of the same deck without it."""
     results = (labelled_results(docs).groupBy("tournament_id", "player_id")
@@ -98,6 +145,54 @@ def deck_field_outlook(days: DataFrame, last_day: Column, overall: DataFrame) ->
         "deck", "players", "share", F.coalesce("covered_share", F.lit(0.0)).alias("covered_share"), "expected_win_rate")
 
 
+def balanced_mix(win_rates: np.ndarray, tolerance: float = MIX_TOLERANCE) -> np.ndarray:
+    """Shares of a mix that no option beats by more than ``tolerance``, for rates with ``w[i, j] + w[j, i] = 1``.
+
+    Multiplicative weights: options that do well against the mix so far gain
+    weight, and the average of all mixes tends to a balanced one. Counting the
+    last result twice and the one before it off makes the average settle faster.
+    """
+    gains = win_rates - 0.5
+    scores, last, total = np.zeros(len(gains)), np.zeros(len(gains)), np.zeros(len(gains))
+    rounds = 0
+    while True:
+        weights = np.exp(scores + last - (scores + last).max())
+        mix = weights / weights.sum()
+        last = gains @ mix
+        scores, total, rounds = scores + last, total + mix, rounds + 1
+        if rounds % 100 == 0 and (gains @ (total / rounds)).max() <= tolerance:
+            return total / total.sum()
+
+
+def best_deck_mix(days: DataFrame, last_day: Column, overall: DataFrame) -> DataFrame:
+    """A mix of decks against which no established deck has an edge, and how each of these fares against it.
+
+    ``days`` are :func:`deck_days`, ``last_day`` the latest event day, ``overall``
+    the deck-against-deck statistics over all events. Established decks make up
+    at least 0.5% of the last 28 days' field each, so their matrix of win rates has at
+    most 200 rows, and one task solves it.
+    """
+    checkpoint_dir(days.sparkSession)
+    field = (days.where(F.col("day") > F.date_sub(last_day, WINDOW_DAYS))
+             .groupBy("deck").agg(F.sum("players").alias("players")).checkpoint())
+    total = field.agg(F.sum("players")).first()[0] or 0
+    decks = field.where(F.col("players") >= ESTABLISHED_SHARE * total).select("deck")
+    pairs = overall.join(F.broadcast(decks.withColumnRenamed("deck", "deck1")), "deck1").join(F.broadcast(decks.withColumnRenamed("deck", "deck2")), "deck2")
+    # Each deck also comes without an opponent, so that decks which never met another one have their row.
+    records = pairs.select("deck1", "deck2", "total_match", "match_win").unionByName(decks.withColumnRenamed("deck", "deck1"), allowMissingColumns=True)
+
+    def solve(rows: pd.DataFrame) -> pd.DataFrame:
+        names = sorted(set(rows["deck1"]))
+        place = {name: n for n, name in enumerate(names)}
+        rates = np.full((len(names), len(names)), 0.5)
+        met = rows.dropna(subset=["deck2"])
+        rates[met["deck1"].map(place), met["deck2"].map(place)] = (met["match_win"] + EVEN_GAMES / 2) / (met["total_match"] + EVEN_GAMES)
+        mix = balanced_mix(rates)
+        return pd.DataFrame({"deck": names, "mix_share": mix, "win_rate_against_mix": rates @ mix})
+
+    return records.withColumn("matrix", F.lit(0)).groupBy("matrix").applyInPandas(solve, "deck string, mix_share double, win_rate_against_mix double")
+
+
 def set_release_shifts(days: DataFrame, sets: DataFrame) -> DataFrame:
     """Deck shares in the four weeks before and the four weeks from each card-set release.
 

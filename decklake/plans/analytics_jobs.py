@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from decklake.functions.columns import event_day
 from decklake.operators import analytics as an
+from decklake.operators import deck_careers as dk
 from decklake.operators import deck_choices as dc
 from decklake.operators import warehouse as wh
 from decklake.plans.collection_jobs import extract_sets
@@ -147,3 +148,30 @@ def set_release_shifts(spark: SparkSession, folder: str) -> DataFrame:
     """How each card-set release changed which decks are played."""
     docs = documents(spark, folder, ["date", "players"])
     return dc.set_release_shifts(dc.deck_days(docs, cards(spark, folder)), extract_sets(spark, folder))
+
+
+def best_deck_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Which mix of decks a team should bring so that no established deck has an edge against it."""
+    docs = documents(spark, folder, ["date", *GAME_COLUMNS])
+    last_day = F.lit(docs.agg(F.max(event_day("date"))).first()[0]).cast("date")
+    return dc.best_deck_mix(dc.deck_days(docs, cards(spark, folder)), last_day, matchup_stats_overall(spark, folder))
+
+
+def card_packages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which groups of cards are played together more often than chance would have it."""
+    return dc.card_packages(documents(spark, folder, ["players"]))
+
+
+def deck_turning_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The weeks in which a deck's popularity moved to a new level."""
+    return dk.deck_turning_points(deck_popularity_weekly(spark, folder))
+
+
+def deck_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How long players stay with each deck before they switch."""
+    return dk.deck_retention(dk.deck_entries(documents(spark, folder, ["date", "players"]), cards(spark, folder)))
+
+
+def deck_switch_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The typical paths players take from deck to deck."""
+    return dk.deck_switch_paths(dk.deck_entries(documents(spark, folder, ["date", "players"]), cards(spark, folder)))
