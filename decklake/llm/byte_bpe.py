@@ -21,12 +21,12 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 # Rows that one query takes at most, and position rows that its steps may add up to. A longer word goes
 # alone, and a query that reaches its steps is continued by the next, so neither changes a result.
-QUERY_ROWS = 300_000
-STEP_ROWS = 10_000_000
+QUERY_ROWS = 200_000
+STEP_ROWS = 6_000_000
 # Characters of text that are held as single words at a time.
 SPLIT_CHARS = 1_000_000
 # Words a worker gathers before it drops those not met since the last time it had gathered as many.
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 
 # Each step contracts every word's pair of least rank, at its leftmost place and wherever else it comes
 # without overlap: in a run of overlapping pairs (aaaa) that is each second one, from the left.
@@ -187,3 +187,17 @@ def decode_ids(ids: Column | str, path: str, pattern: str = SPLIT) -> Column:
         return pd.Series(_worker(path, pattern).decode([c or b"" for c in coded]), dtype=object)
 
     return decode(ids)
+
+
+def encode_and_decode(text: Column | str, path: str, pattern: str = SPLIT) -> Column:
+    """A struct of ``ids``, as :func:`encode_text` gives them, and ``bytes``, what they decode to.
+
+    One worker does both, which takes half the memory of two columns.
+    """
+    @F.pandas_udf("ids binary, bytes binary")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        worker = _worker(path, pattern)
+        ids = list(worker.encode(texts))
+        return pd.DataFrame({"ids": ids, "bytes": worker.decode(ids)}, dtype=object)
+
+    return both.asNondeterministic()(text)

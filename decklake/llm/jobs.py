@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decklake.llm.alignment import align_tokenizers
-from decklake.llm.byte_bpe import decode_ids, encode_text
+from decklake.llm.byte_bpe import encode_and_decode
 from decklake.llm.decontamination import contaminated
 from decklake.llm.embedding_dedup import near_duplicate_vectors
 from decklake.llm.language_id import identify_language, learn_profiles
@@ -109,9 +109,9 @@ def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def document_byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document by byte-level BPE, decode the ids again, and return digests of both."""
     path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    coded = _table(spark, folder, "documents").select("doc_id", encode_text("text", path).alias("ids"))
-    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                        F.sha2(decode_ids("ids", path), 256).alias("decoded_sha256"))
+    coded = _table(spark, folder, "documents").select("doc_id", encode_and_decode("text", path).alias("coded"))
+    return coded.select("doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"), F.sha2("coded.ids", 256).alias("ids_sha256"),
+                        F.sha2("coded.bytes", 256).alias("decoded_sha256"))
 
 
 def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:

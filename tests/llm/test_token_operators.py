@@ -46,6 +46,8 @@ def test_ids_equal_plain_bpe_and_decode_to_the_text(spark):
         text = texts[r.doc_id] or ""
         ids = [int.from_bytes(r.ids[k:k + 4], "little") for k in range(0, len(r.ids), 4)]
         assert ids == library.encode_ordinary(text) and bytes(r.back) == text.encode()
+    both = docs.select("doc_id", byte_bpe.encode_and_decode("text", RANKS).alias("c")).select("doc_id", "c.ids", "c.bytes")
+    assert sorted(map(tuple, both.collect())) == sorted(map(tuple, rows))
     worker = byte_bpe.ByteBpe(RANKS, byte_bpe.SPLIT)
     for word in ("unbelievable", "aaaaaaa", "данные", "zzxxq"):
         merged = worker.merge_words([word.encode()])[0]
