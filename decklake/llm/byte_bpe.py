@@ -26,33 +26,46 @@ STEP_ROWS = 6_000_000
 # Characters of text that are held as single words at a time.
 SPLIT_CHARS = 1_000_000
 # Words a worker gathers before it drops those not met since the last time it had gathered as many.
-REMEMBERED = 150_000
+REMEMBERED = 350_000
 
-# Each step contracts every word's pair of least rank, at its leftmost place and wherever else it comes
-# without overlap: in a run of overlapping pairs (aaaa) that is each second one, from the left.
+# Merging ends for each word when no two neighbours are in the table of merges.
 MERGE_WORDS = """
 WITH RECURSIVE tokens AS (
     SELECT word, pos, token, 0 AS step FROM unmerged
-    UNION ALL (
-        WITH neighbours AS (
-            SELECT word, pos, token, lead(pos) OVER w AS next_pos, lead(token) OVER w AS next_token, row_number() OVER w AS place
-            FROM tokens WHERE step < $steps WINDOW w AS (PARTITION BY word ORDER BY pos)),
-        pairs AS (
-            SELECT word, pos, next_pos, place, merged FROM neighbours JOIN merges ON first = token AND second = next_token),
-        least AS (SELECT word, min(merged) AS merged FROM pairs GROUP BY word),
-        runs AS (
-            SELECT *, place - row_number() OVER (PARTITION BY word ORDER BY place) AS run FROM pairs SEMI JOIN least USING (word, merged)),
-        contracted AS (SELECT * FROM runs QUALIFY (place - min(place) OVER (PARTITION BY word, run)) % 2 = 0),
-        changes AS (
-            SELECT word, pos, merged FROM contracted UNION ALL SELECT word, next_pos, NULL FROM contracted)
-        SELECT t.word, t.pos, CASE WHEN c.pos IS NULL THEN token ELSE c.merged END, step + 1
-        FROM tokens t SEMI JOIN least USING (word) LEFT JOIN changes c ON c.word = t.word AND c.pos = t.pos
-        WHERE c.pos IS NULL OR c.merged IS NOT NULL))
+    UNION ALL ({step}))
 SELECT word, list(token ORDER BY pos) AS ids, any_value(step) AS step
 FROM tokens SEMI JOIN (SELECT word, max(step) AS step FROM tokens GROUP BY word) USING (word, step)
 GROUP BY word ORDER BY word
 """
 
+# Contracts every word's leftmost pair of least rank.
+LEFTMOST_PAIR = """
+WITH neighbours AS (
+    SELECT word, pos, token, lead(pos) OVER w AS next_pos, lead(token) OVER w AS next_token
+    FROM tokens WHERE step < $steps WINDOW w AS (PARTITION BY word ORDER BY pos)),
+least AS (
+    SELECT word, min((merged, pos, next_pos)) AS pair FROM neighbours JOIN merges ON first = token AND second = next_token GROUP BY word)
+SELECT word, pos, CASE WHEN pos = pair[2] THEN pair[1] ELSE token END, step + 1 FROM tokens JOIN least USING (word) WHERE pos <> pair[3]
+"""
+
+# The same for long words, which would take a step for every token: contracts the pair of least rank wherever
+# it comes without overlap. In a run of overlapping pairs (aaaa) that is each second one, from the left.
+EQUAL_PAIRS = """
+WITH neighbours AS (
+    SELECT word, pos, token, lead(pos) OVER w AS next_pos, lead(token) OVER w AS next_token, row_number() OVER w AS place
+    FROM tokens WHERE step < $steps WINDOW w AS (PARTITION BY word ORDER BY pos)),
+pairs AS (SELECT word, pos, next_pos, place, merged FROM neighbours JOIN merges ON first = token AND second = next_token),
+least AS (SELECT word, min(merged) AS merged FROM pairs GROUP BY word),
+runs AS (SELECT *, place - row_number() OVER (PARTITION BY word ORDER BY place) AS run FROM pairs SEMI JOIN least USING (word, merged)),
+contracted AS (SELECT * FROM runs QUALIFY (place - min(place) OVER (PARTITION BY word, run)) % 2 = 0),
+changes AS (SELECT word, pos, merged FROM contracted UNION ALL SELECT word, next_pos, NULL FROM contracted)
+SELECT t.word, t.pos, CASE WHEN c.pos IS NULL THEN token ELSE c.merged END, step + 1
+FROM tokens t SEMI JOIN least USING (word) LEFT JOIN changes c ON c.word = t.word AND c.pos = t.pos
+WHERE c.pos IS NULL OR c.merged IS NOT NULL
+"""
+# Bytes of a word from which it counts as long.
+LONG_WORD = 64
+
 JOIN_BYTES = """
 SELECT text, string_agg(bytes, '' ORDER BY pos) AS bytes FROM coded JOIN vocabulary USING (token) GROUP BY text ORDER BY text
 """
@@ -89,6 +102,7 @@ class ByteBpe:
 
     def merge_words(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word, merged step by step until no pair of tokens is in the vocabulary."""
+        query = MERGE_WORDS.format(step=EQUAL_PAIRS if max(map(len, words)) >= LONG_WORD else LEFTMOST_PAIR)
         done: list[bytes] = [b""] * len(words)
         rows = {n: self.byte_ids[np.frombuffer(w, dtype=np.uint8)] for n, w in enumerate(words)}
         while rows:
@@ -97,7 +111,7 @@ class ByteBpe:
             self.db.register("unmerged", pd.DataFrame({
                 "word": np.repeat(np.fromiter(rows, dtype=np.int32), sizes), "pos": np.arange(len(tokens), dtype=np.int32), "token": tokens}))
             steps = max(16, STEP_ROWS // len(tokens))
-            found = self.db.execute(MERGE_WORDS, {"steps": steps}).fetchnumpy()
+            found = self.db.execute(query, {"steps": steps}).fetchnumpy()
             rows = {}
             for word, ids, step in zip(found["word"].tolist(), found["ids"], found["step"].tolist()):
                 if step == steps:
