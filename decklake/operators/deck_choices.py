@@ -214,3 +214,67 @@ def set_release_shifts(days: DataFrame, sets: DataFrame) -> DataFrame:
         "release_date", "deck", "players_before", "players_after",
         F.when(F.col("before") > 0, F.col("players_before") / F.col("before")).alias("share_before"),
         F.when(F.col("after") > 0, F.col("players_after") / F.col("after")).alias("share_after"))
+
+
+def weakness_effect(docs: DataFrame, cards: DataFrame) -> DataFrame:
+    """How decks with creatures of an element do, by whether the opponent has a creature weak to it.
+
+    Counts fully evolved creatures of both players of every decided match, from both sides.
+    """
+    last = (wh.flag_last_evolution(cards).where("is_last_evolution")
+            .select(F.col("full_url").alias("card_url"), F.nullif("element_type", F.lit("")).alias("element"), "weakness"))
+    creatures = (stage_decklists(docs).join(broadcast_if_small(last), "card_url").groupBy("tournament_id", "player_id")
+                 .agg(F.collect_set("element").alias("elements"), F.collect_set("weakness").alias("weak_to")))
+    sides = labelled_results(docs).where("winner_looser != 'Draw'").join(creatures, ["tournament_id", "player_id"])
+    side = F.struct("elements", "weak_to")
+    # The players of one match are few, so they can be gathered and paired in place.
+    matches = sides.groupBy("tournament_id", "match_pos").agg(
+        F.collect_list(F.when(F.col("winner_looser") == "Winner", side)).alias("won"),
+        F.collect_list(F.when(F.col("winner_looser") == "Looser", side)).alias("lost"))
+    pairs = matches.select(F.explode("won").alias("w"), "lost").select("w", F.explode("lost").alias("l"))
+
+    def seen(own: str, other: str, won: int) -> Column:
+        return F.transform(f"{own}.elements", lambda e: F.struct(
+            e.alias("element"), F.array_contains(f"{other}.weak_to", e).alias("opponent_weak"), F.lit(won).alias("won")))
+
+    return (pairs.select(F.inline(F.concat(seen("w", "l", 1), seen("l", "w", 0)))).groupBy("element", "opponent_weak")
+            .agg(F.count(F.lit(1)).alias("total_match"), F.sum("won").alias("match_win"), F.avg("won").alias("win_rate")))
+
+
+def typical_decklists(docs: DataFrame, cards: DataFrame) -> DataFrame:
+    """For each deck, the list played that differs least from all lists of the deck, card by card.
+
+    Two lists differ by the sum of their differences in copies of each card. How
+    far a number of copies is from all lists follows from how many lists
+    have each number, so no two lists are ever compared.
+    """
+    checkpoint_dir(docs.sparkSession)
+    decks = wh.deck_cards(docs, cards).select("tournament_id", "player_id", "deck").checkpoint()
+    copies = (stage_decklists(docs).withColumn("card_name", printed_name()).where("card_name is not null and card_count is not null")
+              .groupBy("tournament_id", "player_id", "card_name").agg(F.sum("card_count").alias("copies")).alias("c"))
+    same = (F.col("d.tournament_id") == F.col("c.tournament_id")) & F.col("d.player_id").eqNullSafe(F.col("c.player_id"))
+    played = (decks.alias("d").join(copies, same)
+              .select("d.tournament_id", "d.player_id", "deck", "card_name", "copies").checkpoint())
+    sizes = decks.groupBy("deck").agg(F.count(F.lit(1)).alias("lists"))
+    counts = (played.groupBy("deck", "card_name", "copies").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("deck", "card_name").agg(F.collect_list(F.struct("copies", "n")).alias("counts"), F.sum("n").alias("having"))
+              .join(sizes, "deck"))
+
+    def distance(of: Column) -> Column:
+        listed = F.aggregate("counts", F.lit(0).cast("long"), lambda total, c: total + c["n"] * F.abs(c["copies"] - of))
+        return listed + (F.col("lists") - F.col("having")) * F.abs(of)
+
+    none = distance(F.lit(0).cast("long"))
+    # What a list's distance to all others gains or loses by having these copies instead of none.
+    change = counts.select("deck", "card_name", F.explode("counts.copies").alias("copies"), "counts", "having", "lists").select(
+        "deck", "card_name", "copies", (distance(F.col("copies")) - none).alias("change"))
+    without_any = counts.groupBy("deck").agg(F.sum(none).alias("without_any"))
+    changes = (played.join(broadcast_if_small(change), ["deck", "card_name", "copies"])
+               .groupBy("deck", "tournament_id", "player_id").agg(F.sum("change").alias("change")))
+    totals = (decks.alias("d").join(changes.alias("c"), same & (F.col("d.deck") == F.col("c.deck")), "left")
+              .select("d.deck", F.struct(F.coalesce("change", F.lit(0)).alias("change"), "d.tournament_id", "d.player_id").alias("of")))
+    best = (totals.groupBy("deck").agg(F.min("of").alias("of")).join(sizes, "deck").join(without_any, "deck")
+            .select("deck", "of.tournament_id", "of.player_id", "lists",
+                    ((F.col("without_any") + F.col("of.change")) / F.col("lists")).alias("avg_difference")).alias("d"))
+    return (best.join(played.alias("c"), same & (F.col("d.deck") == F.col("c.deck")))
+            .select("d.deck", "card_name", "copies", "d.tournament_id", "d.player_id", "lists", "avg_difference"))

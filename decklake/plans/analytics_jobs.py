@@ -175,3 +175,13 @@ def deck_retention(spark: SparkSession, folder: str) -> DataFrame:
 def deck_switch_paths(spark: SparkSession, folder: str) -> DataFrame:
     """The typical paths players take from deck to deck."""
     return dk.deck_switch_paths(dk.deck_entries(documents(spark, folder, ["date", "players"]), cards(spark, folder)))
+
+
+def weakness_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """How much it helps a deck of each element when the opponent's creatures are weak to it."""
+    return dc.weakness_effect(documents(spark, folder, GAME_COLUMNS), cards(spark, folder))
+
+
+def typical_decklists(spark: SparkSession, folder: str) -> DataFrame:
+    """For each deck, the list to copy: the one played that is closest to all others."""
+    return dc.typical_decklists(documents(spark, folder, ["players"]), cards(spark, folder))

@@ -370,3 +370,47 @@ SELECT f.deck, f.players, f.share, coalesce(sum(o.share), 0) AS covered_share, s
 FROM field f LEFT JOIN (records r JOIN field o ON o.deck = r.deck2) ON r.deck1 = f.deck
 GROUP BY f.deck, f.players, f.share
 """
+
+WEAKNESS_EFFECT_SQL = BASE_CTES + """,
+creatures AS (
+  SELECT DISTINCT l.tournament_id, l.player_id, f.element_type, f.weakness
+  FROM lines l JOIN flagged f ON f.full_url = l.card_url WHERE f.is_last_evolution
+),
+pairs AS (
+  SELECT a.tournament_id, a.player_id AS own, b.player_id AS other, a.winner_looser = 'Winner' AS won, a.match_pos
+  FROM deck_results a JOIN deck_results b USING (tournament_id, match_pos) WHERE a.winner_looser <> b.winner_looser
+),
+sides AS (
+  SELECT DISTINCT p.*, c.element_type AS element, EXISTS (
+    SELECT 1 FROM creatures o WHERE o.tournament_id = p.tournament_id AND o.player_id = p.other AND o.weakness = c.element_type) AS opponent_weak
+  FROM pairs p JOIN creatures c ON c.tournament_id = p.tournament_id AND c.player_id = p.own WHERE c.element_type <> ''
+)
+SELECT element, opponent_weak, count(*) AS total_match, count(*) FILTER (won) AS match_win, avg(won::INT) AS win_rate
+FROM sides GROUP BY element, opponent_weak
+"""
+
+# Compares every two lists of a deck.
+TYPICAL_DECKLISTS_SQL = BASE_CTES + """,
+lists AS (SELECT row_number() OVER () AS n, tournament_id, player_id, deck FROM deck_cards),
+copies AS (
+  SELECT n, deck, if(l.card_type LIKE 'Pok%' AND contains(l.card_name, ' ('),
+            left(l.card_name, length(l.card_name) - strpos(reverse(l.card_name), '( ') - 1), l.card_name) AS card_name,
+         sum(card_count)::BIGINT AS copies
+  FROM lists d JOIN lines l ON l.tournament_id = d.tournament_id AND l.player_id IS NOT DISTINCT FROM d.player_id
+  WHERE l.card_name IS NOT NULL AND l.card_count IS NOT NULL GROUP BY ALL
+),
+names AS (SELECT DISTINCT deck, card_name FROM copies),
+filled AS (
+  SELECT l.deck, l.n, m.card_name, coalesce(c.copies, 0) AS copies
+  FROM lists l JOIN names m USING (deck) LEFT JOIN copies c ON c.n = l.n AND c.card_name = m.card_name
+),
+totals AS (
+  SELECT a.n, sum(abs(a.copies - b.copies)) AS total FROM filled a JOIN filled b USING (deck, card_name) GROUP BY a.n
+),
+best AS (
+  SELECT l.*, coalesce(total, 0) AS total, count(*) OVER (PARTITION BY deck) AS lists FROM lists l LEFT JOIN totals USING (n)
+  QUALIFY row_number() OVER (PARTITION BY deck ORDER BY coalesce(total, 0), tournament_id, player_id NULLS FIRST) = 1
+)
+SELECT deck, card_name, copies, tournament_id, player_id, lists, total / lists AS avg_difference
+FROM best JOIN copies USING (n, deck)
+"""

@@ -30,6 +30,8 @@ CASES = [
     (aj.card_impact_by_deck, asql.CARD_IMPACT_BY_DECK_SQL),
     (aj.card_swap_trends, asql.CARD_SWAP_TRENDS_SQL),
     (aj.deck_field_outlook, asql.DECK_FIELD_OUTLOOK_SQL),
+    (aj.weakness_effect, asql.WEAKNESS_EFFECT_SQL),
+    (aj.typical_decklists, asql.TYPICAL_DECKLISTS_SQL),
 ]
 
 
