@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,13 +21,17 @@ MIN_FUZZY = 5
 LONGEST_STEM = 12
 # Chance, over all stems tried, that an accepted stem is toxic by luck.
 LUCK = 0.01
-# Words on each side that can put a term in quotation marks, and that add to its score.
-QUOTE_WORDS, WINDOW_WORDS = 12, 50
+# An accepted stem is toxic in more than this share of the documents that use it outside quotations.
+LEAST_RATE = 0.5
+# Terms less likely than this to be abuse are passed over.
+LEAST_WEIGHT = 0.2
+# Terms so many words apart add to each other's score; a quoted one counts this much.
+WINDOW_WORDS = 50
 QUOTED = 0.2
 
 _WORD = re.compile(r"\w+")
-_OPENING, _CLOSING = set("\"“„«‹‘"), set("\"”“»›’")
-_QUOTES = re.compile("[\"“„«‹‘”»›’]")
+# A quotation of any length within one paragraph; an apostrophe inside a word ends none.
+_QUOTATION = re.compile(r"""(?<!\w)"[^"\n]+"|“[^“”\n]+”|„[^„“”\n]+[“”]|«[^«»\n]+»|»[^«»\n]+«|‹[^‹›\n]+›|‘[^‘\n]+?’(?!\w)""")
 
 
 @dataclass
@@ -117,9 +122,10 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUM
     """Find word stems that mark toxic documents among the labelled ones.
 
     ``labels`` has ``doc_id`` and ``toxic``; rows with a null in either are left
-    out. Near copies (texts with the same smallest shingle hash) count once. A stem is accepted when its
-    documents are toxic far more often than luck explains; with too few labels
-    the lexicon is empty and every text scores 0.
+    out. Near copies (texts with the same smallest shingle hash) count once. Only words outside quotations
+    count, so an insult that clean texts quote is still learned. A stem is accepted when the
+    documents that use it are mostly toxic, and far more often than luck explains; with too few labels
+    the lexicon is empty and every text scores 0. The lexicon grows with the words of the training documents only.
     """
     checkpoint_dir(docs.sparkSession)
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
@@ -130,7 +136,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUM
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             yield pd.DataFrame({"copy": [_least_shingle(t) for t in f["text"]], "doc_id": f["doc_id"], "toxic": f["toxic"],
-                                "words": [sorted({w for w in _WORD.findall(t.lower()) if len(w) > 2}) for t in f["text"]]})
+                                "words": [sorted({w for w in _WORD.findall(_QUOTATION.sub(" ", t.lower())) if len(w) > 2}) for t in f["text"]]})
 
     read_docs = (docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
                  .mapInPandas(read, "copy long, doc_id long, toxic boolean, words array<string>")
@@ -147,34 +153,35 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUM
     base, rate = n.toxic / n["all"], F.col("toxic") / F.col("all")
     luck = F.col("all") * (rate * F.ln(rate / base) + F.when(rate < 1, (1 - rate) * F.ln((1 - rate) / (1 - base))).otherwise(0.0))
     tried = words.count()
-    found = stems.where((rate > 0.9) & (luck > F.ln(F.lit(tried / LUCK)))).orderBy(F.desc("toxic"), "stem").limit(TRAINING_DOCUMENTS).collect()
-    exact = {r.stem: (r.toxic, r["all"]) for r in found}
-    # A longer stem with nearly the same documents is the term itself; a shorter one only its beginning.
-    longer: dict[str, int] = {}
-    for stem, (toxic, _) in exact.items():
-        longer[stem[:-1]] = max(toxic, longer.get(stem[:-1], 0))
-    kept = sorted(s for s, (toxic, _) in exact.items() if longer.get(s, 0) < 0.8 * toxic)
-    # Every word that begins with a longer stem begins with the shorter one too.
-    kept = [s for s in kept if not any(s[:k] in kept for k in range(3, len(s)))]
-    matcher = Matcher(kept)
+    found = (stems.where((rate > max(LEAST_RATE, base)) & (luck > F.ln(F.lit(tried / LUCK))))
+             .orderBy(luck.desc(), F.length("stem").desc(), "stem").collect())
+    # Of stems that begin alike, the one with the most evidence is the term; of equals, the longest.
+    kept: set[str] = set()
+    beginnings: set[str] = set()
+    for r in found:
+        shorter = {r.stem[:k] for k in range(3, len(r.stem))}
+        if r.stem not in beginnings and not shorter & kept:
+            kept.add(r.stem)
+            beginnings |= shorter
+    matcher = Matcher(sorted(kept))
+
+    def only_term(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            terms = [{h[0] for w in words if (h := matcher.match(w)) and not h[1]} for words in f["words"]]
+            yield pd.DataFrame([(*t, int(toxic)) for t, toxic in zip(terms, f["toxic"]) if len(t) == 1], columns=["stem", "toxic"])
 
     def misspelled(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             hits = [(h[0], t, a) for w, t, a in zip(f["word"], f["toxic"], f["all"]) if (h := matcher.match(w)) and h[1]]
             yield pd.DataFrame(hits, columns=["stem", "toxic", "all"])
 
+    # In abuse several terms come together. What one term says by itself shows where it is the only one.
+    alone = {r.stem: r for r in read_docs.mapInPandas(only_term, "stem string, toxic long")
+             .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all")).collect()}
     near = {r.stem: r for r in words.mapInPandas(misspelled, "stem string, toxic long, all long")
             .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all")).collect()}
-    return Lexicon({s: ((exact[s][0] + 1) / (exact[s][1] + 1.1), (near[s].toxic + 0.8) / (near[s]["all"] + 2) if s in near else 0.4) for s in kept})
-
-
-def _quoted(text: str, start: int, end: int) -> bool:
-    """Whether the nearest quotation marks around a word open before it and close after it."""
-    reach = 6 * QUOTE_WORDS
-    before, after = text[max(0, start - reach):start], text[end:end + reach]
-    marks = _QUOTES.findall(before.rpartition("\n")[2])
-    behind = _QUOTES.search(after.partition("\n")[0])
-    return bool(marks and behind) and marks[-1] in _OPENING and behind[0] in _CLOSING and (marks[-1] != '"' or len(marks) % 2 == 1)
+    return Lexicon({s: ((alone[s].toxic + 1) / (alone[s]["all"] + 1.1) if s in alone else 0.9,
+                        (near[s].toxic + 0.8) / (near[s]["all"] + 2) if s in near else 0.4) for s in sorted(kept)})
 
 
 def toxicity_of(text: str | None, lexicon: Lexicon, matcher: Matcher) -> float:
@@ -182,13 +189,17 @@ def toxicity_of(text: str | None, lexicon: Lexicon, matcher: Matcher) -> float:
 
     Terms that lie close together add up; one in quotation marks counts little.
     """
-    hits, lowered = [], (text or "").lower()
+    hits, lowered, quotations = [], (text or "").lower(), None
     match, known = matcher.match, matcher.known
     for n, m in enumerate(_WORD.finditer(lowered)):
         word = m[0]
         hit = known[word] if word in known else match(word)
-        if hit and (p := lexicon.stems[hit[0]][hit[1]]) >= 0.3:
-            hits.append((n, p * (QUOTED if _quoted(lowered, *m.span()) else 1.0)))
+        if hit and (p := lexicon.stems[hit[0]][hit[1]]) >= LEAST_WEIGHT:
+            if quotations is None:
+                quotations = [q.span() for q in _QUOTATION.finditer(lowered)]
+            # The last quotation that starts before the word.
+            at = bisect_left(quotations, m.span()) - 1
+            hits.append((n, p * (QUOTED if at >= 0 and m.end() <= quotations[at][1] else 1.0)))
     best = clean = first = 0
     for n, p in hits:
         clean += math.log1p(-p)
