@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -91,9 +92,9 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymous_documents(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
-    """All documents with personal data replaced, under ``key`` or the one in PSEUDONYM_KEY."""
+    """All documents with personal data replaced, under ``key``, else the one in PSEUDONYM_KEY, else a random one that nobody keeps."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return pseudonymize(docs, key or os.environ.get("PSEUDONYM_KEY", "decklake"))
+    return pseudonymize(docs, key or os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

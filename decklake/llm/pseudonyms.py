@@ -13,12 +13,14 @@ KINDS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "secret": r"\bAKIA[0-9A-Z]{16}\b|(?i:(?<=\b(?:password|passwd|secret|token|api_key)\s{0,2}[=:]\s{0,2}[\"']?)[\w-]{8,})",
     "address": rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\w]|\.\d)",
-    "date": r"(?<![\w-])\d{4}-\d\d-\d\d(?![\w-])|(?<![\w.])\d\d\.\d\d\.\d{4}(?!\w)|(?<![\w/])\d\d/\d\d/\d{4}(?![\w/])",
+    "date": r"(?<![\w-])\d{4}-\d\d-\d\d(?:(?![\w-])|(?=T\d\d:\d\d))|(?<![\w.])\d\d\.\d\d\.\d{4}(?!\w)|(?<![\w/])\d\d/\d\d/\d{4}(?![\w/])",
     "phone": r"(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)"
              r"|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\w)|(?<![\w-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-])",
     "id_number": r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
 }
+# A card number at the start or end of a run of digits that also holds a date or a security code.
+_CARD_PART = r"^(?:\d{4}(?:[ -]\d{4}){3}|\d{13,19})(?=[ -])|(?<=[ -])(?:\d{4}(?:[ -]\d{4}){3}|\d{13,19})$"
 _CLASSES = ("0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 _HEX_CLASSES = ("0123456789", "abcdef")
 # 1800-01-01 to 2199-12-31 has 189 x 773 days.
@@ -74,16 +76,33 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(places, F.lit(0), lambda total, d: total + F.when(d > 9, d - 9).otherwise(d))
 
 
+def _with_digits(value: Column, digits: Column) -> Column:
+    """``value`` with its digits replaced in order by ``digits``, everything between them kept."""
+    def place(c: Column, i: Column) -> Column:
+        nth = F.length(F.regexp_replace(F.substring(value, F.lit(1), i + 1), r"\D", ""))
+        return F.when(c.rlike(r"\d"), F.substring(digits, nth, F.lit(1))).otherwise(c)
+
+    return F.array_join(F.transform(F.regexp_extract_all(value, F.lit("(?s)."), F.lit(0)), place), "")
+
+
 def _card(value: Column, key: str) -> Column:
-    """A number with a valid check digit becomes another such number; null for any other."""
-    size = F.length(value)
-    body, last = F.substring(value, F.lit(1), size - 1), F.substring(value, size, F.lit(1))
+    """A number with a valid check digit becomes another such number, the same one in any notation; null for any other."""
+    number = F.regexp_replace(value, r"\D", "")
+    size = F.length(number)
+    body, last = F.substring(number, F.lit(1), size - 1), F.substring(number, size, F.lit(1))
 
     def check(digits: Column) -> Column:
         return ((10 - _luhn_sum(digits) % 10) % 10).cast("string")
 
-    moved = F.element_at(F.transform(F.array(permute_text(body, key)), lambda m: F.concat(m, check(m))), 1)
-    return F.when(check(body) == last, moved)
+    moved = F.transform(F.array(permute_text(body, key)), lambda m: F.concat(m, check(m)))
+    return F.when(check(body) == last, F.element_at(F.transform(moved, lambda m: _with_digits(value, m)), 1))
+
+
+def _card_beside_others(value: Column, key: str) -> Column:
+    """The card number in a run of digits replaced, its neighbours kept; null if there is none."""
+    part = F.regexp_extract(value, _CARD_PART, 0)
+    start = F.instr(value, part)
+    return F.concat(F.substring(value, F.lit(1), start - 1), _card(part, key), F.substring(value, start + F.length(part), F.length(value)))
 
 
 def _date(value: Column, key: str) -> Column:
@@ -114,7 +133,7 @@ def _pseudonym(value: Column, key: str) -> Column:
             .when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), permute_text(F.substring(value, F.lit(5), F.length(value)), key)))
             .when(whole("address"), _address(value, key))
             .when(whole("date"), F.coalesce(_date(value, key), value))
-            .when(whole("card"), F.coalesce(_card(value, key), value))
+            .when(whole("card"), F.coalesce(_card(value, key), _card_beside_others(value, key), value))
             .when(value.rlike("^[0-9a-f]{8,}$"), permute_text(value, key, _HEX_CLASSES))
             .otherwise(F.concat(country, permute_text(F.substring(value, F.length(country) + 1, F.length(value)), key))))
 
@@ -126,7 +145,7 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     addresses, identity and card numbers, dates and access secrets are each
     permuted under ``key`` among the values of their own format, so equal values
     stay equal in every document and different ones stay different. Card numbers
-    keep a valid check digit and dates stay real dates; a number that fails the
+    keep a valid check digit and get one pseudonym in any notation, and dates stay real dates; a number that fails the
     check, or no such day, is not personal data and stays as it is. Null texts
     stay null with 0 replaced; all other columns and all rows stay. Keep ``key``
     secret: who has it can undo the permutation.
