@@ -84,14 +84,22 @@ def deck_results(docs: DataFrame, cards: DataFrame, decks: DataFrame | None = No
     """Decided results with the deck of the player who earned them.
 
     Draws and players without a deck drop out. Keyed by
-    ``(tournament_id, match_pos, player_id)``.
+    ``(tournament_id, match_pos, player_id)``. Decks and results are brought
+    together by tournament alone, so groupings within a tournament that follow
+    need no further shuffle.
     """
     if decks is None:
         decks = deck_cards(docs, cards)
     results = labelled_results(docs).filter(F.col("winner_looser").isin("Winner", "Looser"))
-    return (results.join(decks.select("tournament_id", "player_id", "deck"),
-                         ["tournament_id", "player_id"])
-            .select("tournament_id", "match_pos", "player_id", "deck", "winner_looser"))
+    known = decks.select("tournament_id", "player_id", F.struct("deck").alias("_deck"))
+    player = Window.partitionBy("tournament_id", "player_id")
+    return (results.select("tournament_id", "match_pos", "player_id", "winner_looser")
+            .unionByName(known, allowMissingColumns=True)
+            .filter(F.col("tournament_id").isNotNull() & F.col("player_id").isNotNull())
+            .repartition("tournament_id")
+            .withColumn("_deck", F.max("_deck").over(player))
+            .filter(F.col("match_pos").isNotNull() & F.col("_deck").isNotNull())
+            .select("tournament_id", "match_pos", "player_id", F.col("_deck.deck").alias("deck"), "winner_looser"))
 
 
 def pair_matchups(results: DataFrame, match_key: Sequence[str] = ("tournament_id", "match_pos")

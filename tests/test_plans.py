@@ -56,3 +56,10 @@ def test_page_texts_are_not_shuffled(spark):
     assert all("html" not in columns for columns in exchanges)
     once = read_pages(spark, data_dir("sf0.001")).where("status = 200").groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
     assert pages.count() == once.count() == pages.join(once, ["url", "fetched_at"]).count()
+
+
+@pytest.mark.parametrize("job", [wj.pair_matchups, wj.matchup_stats, aj.matchup_stats_by_set, aj.matchup_stats_weekly],
+                         ids=lambda j: j.__name__)
+def test_matchups_are_grouped_where_their_tournament_lies(spark, job):
+    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", _plan(job(spark, data_dir("sf0.001"))))
+    assert keys and not any("match_pos" in k or "tournament_id" in k and "deck1" in k for k in keys)
