@@ -19,39 +19,32 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from decklake.functions.sizing import broadcast_if_small
+from decklake.operators.documents import latest_rows, with_position
 from decklake.sources.fsutil import child_dirs, committed
 
 VERSIONS = "versions"
 ROWS = "rows"
 
 
-def newest_per_key(batch: DataFrame, key: str, version: str) -> DataFrame:
-    """Newest record per key within one batch (exact copies collapse)."""
-    w = Window.partitionBy(key).orderBy(F.col(version).desc())
-    return batch.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-
-
 def run_versioned_stream(stream: DataFrame, key: str, version: str, out: str, checkpoint: str,
                          contribute: Callable[[DataFrame], DataFrame],
                          trigger_once: bool = True):
     """Start the stream; ``contribute`` maps newest records to rows carrying ``key``.
 
-    Returns the started query (already finished when ``trigger_once``).
+    Returns the started query (already finished when ``trigger_once``). The
+    records are read from their files once per use and not copied: only keys,
+    versions and file positions are shuffled to find the newest ones.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         attempt = f"batch={batch_id}/attempt={uuid.uuid4().hex}"
-        newest = newest_per_key(batch, key, version).persist()
-        try:
-            rows = contribute(newest).join(
-                newest.select(key, F.col(version).alias("_version")), key)
-            rows.write.parquet(f"{out}/{ROWS}/{attempt}")
-            # The version records go last: a batch counts once both are written.
-            (newest.select(key, F.col(version).alias("_version"))
-             .write.parquet(f"{out}/{VERSIONS}/{attempt}"))
-        finally:
-            newest.unpersist()
-
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+        newest = latest_rows(batch.filter(F.col(key).isNotNull()), key, version)
+        contribute(newest).write.parquet(f"{out}/{ROWS}/{attempt}")
+        # The version records go last: a batch counts once both are written.
+        (newest.select(key, F.col(version).alias("_version"))
+         .write.parquet(f"{out}/{VERSIONS}/{attempt}"))
+
+    writer = with_position(stream).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer
     query = writer.start()
     if trigger_once:
@@ -76,12 +69,12 @@ def current_rows(spark: SparkSession, out: str, key: str) -> DataFrame:
     versions = (spark.read.option("basePath", f"{out}/{VERSIONS}")
                 .parquet(*[f"{out}/{VERSIONS}/{c}" for c in chosen]))
     w = Window.partitionBy(key).orderBy(F.col("_version").desc(), F.col("batch").asc())
-    best = (versions.withColumn("_rn", F.row_number().over(w))
-            .filter("_rn = 1").select(key, "batch"))
+    # Few keys have several versions: taking the replaced ones out leaves the other rows where they are.
+    replaced = broadcast_if_small(versions.withColumn("_rn", F.row_number().over(w))
+                                  .filter("_rn > 1").select(key, "batch"))
     rows = (spark.read.option("basePath", f"{out}/{ROWS}")
             .parquet(*[f"{out}/{ROWS}/{c}" for c in chosen]))
-    chosen_rows = rows.join(best, [key, "batch"], "left_semi")
-    return chosen_rows.drop("batch", "attempt", "_version")
+    return rows.join(replaced, [key, "batch"], "left_anti").drop("batch", "attempt", "_version")
 
 
 def present_keys(spark: SparkSession, out: str, key: str) -> DataFrame:
