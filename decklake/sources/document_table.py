@@ -1,10 +1,10 @@
 """A document table keyed by tournament id that takes upserts in batches.
 
-Rows live in hash buckets of the id. A merge rewrites only the buckets its
-batch touches, into new folders, then publishes a new manifest (bucket ->
-folder) as the newest pointer; old versions stay in place. Readers always see one complete
-version, before or after a merge; the newest ``written_at`` per id wins,
-and re-applying a batch gives the same content.
+A merge writes only the batch's documents that are new or newer than the
+stored ones, into a new folder, then publishes a new manifest (the list of
+folders) as the newest pointer; earlier folders stay as they are. Reading keeps the
+newest ``written_at`` of each id. Readers always see one complete version,
+before or after a merge, and re-applying a batch gives the same content.
 """
 
 from __future__ import annotations
@@ -12,54 +12,51 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decklake import schemas
+from decklake.functions.sizing import broadcast_if_small
+from decklake.operators.documents import latest_documents
 from decklake.sources.fsutil import current, publish, read_text, write_text
 
 
-def _bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
+def _folders(spark: SparkSession, root: str) -> list[str]:
+    name = current(spark, root)
+    folders = [] if name is None else json.loads(read_text(spark, name))["folders"]
+    # Manifests of tables merged by bucket name one folder per bucket.
+    return list(folders.values()) if isinstance(folders, dict) else folders
 
 
-def _manifest(spark: SparkSession, root: str) -> dict:
-    name = current(spark, root)
-    if name is None:
-        return {"buckets": None, "folders": {}}
-    return json.loads(read_text(spark, name))
+def _stored(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """All written documents, replaced ones too."""
+    return spark.read.schema(schemas.STORED_DOCUMENT).parquet(*folders)
 
 
 def read_document_table(spark: SparkSession, root: str) -> DataFrame:
     """The current version of the table (empty if nothing was merged yet)."""
-    folders = list(_manifest(spark, root)["folders"].values())
+    folders = _folders(spark, root)
     if not folders:
         return spark.createDataFrame([], schemas.STORED_DOCUMENT)
-    return spark.read.schema(schemas.STORED_DOCUMENT).parquet(*folders)
+    return latest_documents(_stored(spark, folders))
 
 
 def merge_documents(batch: DataFrame, root: str, buckets: int = 16) -> None:
-    """Upsert a batch of documents: insert new ids, replace older versions."""
+    """Upsert a batch of documents: insert new ids, replace older versions.
+
+    Only ids and times are compared with the stored ones, in ``buckets`` tasks
+    by id; documents are written where they are read.
+    """
     spark = batch.sparkSession
-    manifest = _manifest(spark, root)
-    buckets = manifest["buckets"] or buckets
-    incoming = batch.select(*schemas.STORED_DOCUMENT.fieldNames()).withColumn("_bucket", _bucket(buckets))
-    touched = sorted(r[0] for r in incoming.select("_bucket").distinct().collect())
-    if not touched:
-        return
-    old_folders = [manifest["folders"][str(b)] for b in touched if str(b) in manifest["folders"]]
-    current = (spark.read.schema(schemas.STORED_DOCUMENT).parquet(*old_folders)
-               .withColumn("_bucket", _bucket(buckets)) if old_folders else None)
-    rows = incoming if current is None else current.unionByName(incoming)
-    w = Window.partitionBy("id").orderBy(F.col("written_at").desc())
-    merged = rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+    folders = _folders(spark, root)
+    incoming = latest_documents(batch, schemas.STORED_DOCUMENT.fieldNames()).select(*schemas.STORED_DOCUMENT.fieldNames())
+    if folders:
+        known = (_stored(spark, folders).select("id", F.col("written_at").alias("_known")).repartition(buckets, "id")
+                 .groupBy("id").agg(F.max("_known").alias("_known")))
+        stale = incoming.select("id", "written_at").join(known, "id").filter("_known >= written_at").select("id")
+        incoming = incoming.join(broadcast_if_small(stale), "id", "left_anti")
     version = f"{root.rstrip('/')}/v-{uuid.uuid4().hex}"
-    # Rebalancing groups rows by bucket but splits a large bucket over several tasks and files.
-    (merged.withColumnRenamed("_bucket", "bucket").hint("rebalance", "bucket")
-     .write.partitionBy("bucket").parquet(version))
-    folders = dict(manifest["folders"])
-    for b in touched:
-        folders[str(b)] = f"{version}/bucket={b}"
+    incoming.write.parquet(version)
     name = f"{root.rstrip('/')}/manifests/{uuid.uuid4().hex}.json"
-    write_text(spark, name, json.dumps({"buckets": buckets, "folders": folders}))
+    write_text(spark, name, json.dumps({"folders": [*folders, version]}))
     publish(spark, root, name)

@@ -49,6 +49,15 @@ def test_document_table_merge_is_idempotent_and_newest_wins(spark):
     assert once == want
 
 
+def test_document_table_merge_writes_only_what_is_newer(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="table-test-"), "table")
+    docs = read_documents(spark, data_dir("sf0.001"))
+    merge_documents(docs, root)
+    merge_documents(docs, root)
+    written = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").parquet(root)
+    assert written.count() == docs.select("id").distinct().count()
+
+
 def test_warehouse_rerun_replaces_tables_together(spark):
     folder = data_dir("sf0.001")
     target = os.path.join(tempfile.mkdtemp(prefix="wh-test-"), "warehouse")
