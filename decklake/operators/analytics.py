@@ -223,10 +223,11 @@ def deck_popularity_weekly(docs: DataFrame, cards: DataFrame) -> DataFrame:
 
 def set_adoption_weekly(docs: DataFrame) -> DataFrame:
     """Weekly share of deck lines drawn from each card set (code read from the URL)."""
-    days = docs.select(F.col("id").alias("tournament_id"), event_day("date").alias("day"))
-    lines = (stage_decklists(docs).select("tournament_id", url_set_code("card_url").alias("set_code"))
-             .join(days.filter(F.col("day").isNotNull()), "tournament_id")
-             .withColumn("week_start", week_start("day")))
+    # Each line takes its week from its own document, so lines are counted where they are read.
+    lists = (docs.select(week_start(event_day("date")).alias("week_start"), F.explode("players.decklist").alias("lines"))
+             .filter(F.col("week_start").isNotNull()))
+    lines = (lists.select("week_start", F.explode("lines.url").alias("card_url"))
+             .select("week_start", url_set_code("card_url").alias("set_code")))
     counts = lines.groupBy("week_start", "set_code").agg(F.count(F.lit(1)).alias("lines"))
     return with_shares(counts, "week_start", "lines", "share")
 

@@ -63,3 +63,9 @@ def test_page_texts_are_not_shuffled(spark):
 def test_matchups_are_grouped_where_their_tournament_lies(spark, job):
     keys = re.findall(r"hashpartitioning\((.*?), \d+\)", _plan(job(spark, data_dir("sf0.001"))))
     assert keys and not any("match_pos" in k or "tournament_id" in k and "deck1" in k for k in keys)
+
+
+def test_set_adoption_counts_lines_where_they_are_read(spark):
+    plan = _plan(aj.set_adoption_weekly(spark, data_dir("sf0.001")))
+    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
+    assert keys and all("week_start" in k for k in keys) and "tournament_id" not in plan
