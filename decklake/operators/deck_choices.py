@@ -13,7 +13,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from decklake.functions.columns import event_day, is_creature
+from decklake.functions.columns import deck_name, event_day, is_creature
 from decklake.functions.sizing import broadcast_if_small
 from decklake.operators import warehouse as wh
 from decklake.operators.staging import labelled_results, stage_decklists
@@ -46,12 +46,14 @@ def lists_with_names(docs: DataFrame, cards: DataFrame) -> DataFrame:
     """One row per tournament and player with a deck: ``deck`` and the distinct card ``names`` played.
 
     Creature lines lose their last `` (`` and what follows, so printings of a card count as one.
+    One grouping of the lines gives both. Players without a last-stage card have no deck and are left out.
     """
-    names = (stage_decklists(docs).groupBy("tournament_id", "player_id")
-             .agg(F.collect_set(printed_name()).alias("names")).alias("n"))
-    decks = wh.deck_cards(docs, cards).select("tournament_id", "player_id", "deck").alias("d")
-    same = (F.col("d.tournament_id") == F.col("n.tournament_id")) & F.col("d.player_id").eqNullSafe(F.col("n.player_id"))
-    return decks.join(names, same).select("d.tournament_id", "d.player_id", "deck", "names")
+    last = broadcast_if_small(wh.last_stage_cards(cards))
+    lines = stage_decklists(docs)
+    return (lines.join(last, lines["card_url"] == last["full_url"], "left").groupBy("tournament_id", "player_id")
+            .agg(deck_name(F.collect_set("name")).alias("deck"), F.collect_set(printed_name()).alias("names"),
+                 F.count("full_url").alias("_last"))
+            .filter("_last > 0").drop("_last"))
 
 
 def card_packages(docs: DataFrame, least_share: float = PACKAGE_SHARE) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from decklake.operators.deck_choices import lists_with_names
 from decklake.plans import analytics_jobs as aj
 from decklake.plans import warehouse_jobs as wj
 from decklake.sources.tables import latest_pages, read_pages
@@ -69,3 +70,9 @@ def test_set_adoption_counts_lines_where_they_are_read(spark):
     plan = _plan(aj.set_adoption_weekly(spark, data_dir("sf0.001")))
     keys = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
     assert keys and all("week_start" in k for k in keys) and "tournament_id" not in plan
+
+
+def test_lists_and_decks_come_from_one_grouping(spark):
+    folder = data_dir("sf0.001")
+    plan = _plan(lists_with_names(wj.documents(spark, folder, ["players"]), wj.cards(spark, folder)))
+    assert len(re.findall(r"hashpartitioning\(tournament_id#\d+, player_id#\d+, \d+\)", plan)) == 1
