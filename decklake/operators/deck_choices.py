@@ -114,10 +114,10 @@ def card_swap_trends(docs: DataFrame, cards: DataFrame) -> DataFrame:
 
     A window holds one player's lists of one deck, at most one per tournament.
     """
-    dates = docs.select(F.col("id").alias("tournament_id"), "date")
-    order = Window.partitionBy("player_id", "deck").orderBy("date", "tournament_id")
-    steps = (lists_with_names(docs, cards).join(dates, "tournament_id")
-             .withColumn("before", F.lag("names").over(order)).where("before is not null"))
+    # Date and id together name the tournament, which also puts a player's lists in order.
+    dated = docs.withColumn("id", F.struct("date", "id"))
+    order = Window.partitionBy("player_id", "deck").orderBy("tournament_id")
+    steps = lists_with_names(dated, cards).withColumn("before", F.lag("names").over(order)).where("before is not null")
     swaps = F.concat(
         F.transform(F.array_except("names", "before"), lambda c: F.struct(c.alias("card_name"), F.lit(1).alias("added"))),
         F.transform(F.array_except("before", "names"), lambda c: F.struct(c.alias("card_name"), F.lit(0).alias("added"))))

@@ -76,3 +76,9 @@ def test_lists_and_decks_come_from_one_grouping(spark):
     folder = data_dir("sf0.001")
     plan = _plan(lists_with_names(wj.documents(spark, folder, ["players"]), wj.cards(spark, folder)))
     assert len(re.findall(r"hashpartitioning\(tournament_id#\d+, player_id#\d+, \d+\)", plan)) == 1
+
+
+def test_card_swaps_need_no_join_to_dates(spark):
+    plan = _plan(aj.card_swap_trends(spark, data_dir("sf0.001")))
+    # Joined are only the replaced documents and the catalog.
+    assert not re.search(r"Left keys \[1\]: \[tournament_id", plan)
