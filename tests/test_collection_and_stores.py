@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from decklake.plans import collection_runs as cr
 from decklake.plans.warehouse_build import build_warehouse_into
 from decklake.plans import warehouse_jobs as wj
-from decklake.sources.document_store import committed_batches, read_store
+from decklake.sources.document_store import committed_batches, import_documents, read_store
 from decklake.sources.document_table import merge_documents, read_document_table
 from decklake.sources.sinks import current_warehouse_run, read_warehouse_table
 from decklake.sources.tables import read_documents
@@ -208,3 +208,11 @@ def test_rejected_tournaments_are_written_with_the_reason(spark, tmp_path):
     assert {r.problem for r in rejected.select("problem").distinct().collect()} <= {"bad_date", "bad_nb_players"}
     every = wj.documents(spark, folder, []).count()
     assert kept.count() + rejected.select("id").distinct().count() == every > kept.count()
+
+
+def test_stored_documents_take_little_room(spark, tmp_path):
+    docs = read_documents(spark, data_dir("sf0.001"))
+    import_documents(docs, str(tmp_path))
+    as_text = docs.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0]
+    assert sum(f.stat().st_size for f in tmp_path.glob("batch-*/part-*")) < as_text / 4
+    assert read_store(spark, str(tmp_path)).select("id", "players", "matches").exceptAll(docs.select("id", "players", "matches")).isEmpty()
