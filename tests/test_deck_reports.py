@@ -128,3 +128,20 @@ def test_packages_equal_trying_all_groups_of_cards(spark):
                 if lift > 1:
                     want[" + ".join(group)] = (size, n, pytest.approx(n / len(held)), pytest.approx(lift))
     assert {r.cards: tuple(r)[1:] for r in dc.card_packages(docs, 0.1).collect()} == want
+
+
+def test_paths_of_many_equal_and_some_long_histories(spark):
+    # Made-up careers: most players switch once, a few go round many times.
+    careers = ["AB"] * 30 + ["ABAC" * 40] * 3 + ["BAB"] * 5 + ["A"] * 2
+    entries = spark.createDataFrame([(f"p{p}", f"{n:04d}", "t", deck, career[n - 1] if n else None) for p, career in enumerate(careers)
+                                     for n, deck in enumerate(career)], "player_id string, date string, tournament_id string, deck string, before string")
+    rows = dk.deck_switch_paths(entries, 0.1)
+    assert {r.path: (r.length, r.players) for r in rows.collect()} == {"A > B": (2, 38), "B > A": (2, 8), "B > B": (2, 8), "B > A > B": (3, 8)}
+
+
+def test_paths_grow_where_the_histories_lie(spark):
+    # Deck 0 is in every history; its paths come from sums, so no task needs all histories with it.
+    histories = spark.createDataFrame([([0, 1, 0], 1000), ([1, 0, 0], 10), ([0, 1], 1)], "decks array<int>, players long").repartition(3)
+    following = np.array([[1, 2], [-1, -1], [-1, -1]])
+    longer = dk._one_deck_longer(histories, following, np.array([1, 2]))
+    assert {tuple(r) for r in longer.collect()} == {(1, 0, 1010), (1, 1, 1001), (2, 0, 1010)}
