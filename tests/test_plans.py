@@ -11,6 +11,7 @@ from decklake.operators.deck_choices import lists_with_names
 from decklake.plans import analytics_jobs as aj
 from decklake.plans import warehouse_jobs as wj
 from decklake.sources.tables import latest_pages, read_pages
+from decklake.streaming.overdue import asked_pages
 from tests.helpers import data_dir
 
 RELATIONAL = [
@@ -82,3 +83,9 @@ def test_card_swaps_need_no_join_to_dates(spark):
     plan = _plan(aj.card_swap_trends(spark, data_dir("sf0.001")))
     # Joined are only the replaced documents and the catalog.
     assert not re.search(r"Left keys \[1\]: \[tournament_id", plan)
+
+
+def test_overdue_pages_read_few_pages_at_a_time(spark):
+    # An Arrow batch would hold thousands of whole pages in the memory of one task.
+    plan = _plan(asked_pages(read_pages(spark, data_dir("sf0.001")).withColumn("at", F.lit(1))))
+    assert "BatchEvalPython" in plan and "InPandas" not in plan
