@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from decklake.operators.deck_choices import lists_with_names
+from decklake.operators.extract import extract_decklists, extract_standings, read_pairings
 from decklake.plans import analytics_jobs as aj
 from decklake.plans import warehouse_jobs as wj
 from decklake.sources.tables import latest_pages, read_pages
@@ -89,3 +90,8 @@ def test_overdue_pages_read_few_pages_at_a_time(spark):
     # An Arrow batch would hold thousands of whole pages in the memory of one task.
     plan = _plan(asked_pages(read_pages(spark, data_dir("sf0.001")).withColumn("at", F.lit(1))))
     assert "BatchEvalPython" in plan and "InPandas" not in plan
+
+
+def test_extraction_reads_few_pages_at_a_time(spark):
+    plan = _plan(extract_standings(read_pages(spark, data_dir("sf0.001"))))
+    assert "BatchEvalPython" in plan and "InPandas" not in plan
