@@ -95,3 +95,9 @@ def test_overdue_pages_read_few_pages_at_a_time(spark):
 def test_extraction_reads_few_pages_at_a_time(spark):
     plan = _plan(extract_standings(read_pages(spark, data_dir("sf0.001"))))
     assert "BatchEvalPython" in plan and "InPandas" not in plan
+
+
+@pytest.mark.parametrize("read", [extract_decklists, read_pairings], ids=lambda r: r.__name__)
+def test_collection_parses_each_page_once_and_few_at_a_time(spark, read):
+    plan = _plan(read(read_pages(spark, data_dir("sf0.001"))))
+    assert len(re.findall(r"^\(\d+\) BatchEvalPython", plan, re.M)) == 1 and "InPandas" not in plan
