@@ -17,7 +17,7 @@ from decklake.functions.columns import deck_name, event_day, is_creature
 from decklake.functions.sizing import broadcast_if_small
 from decklake.operators import warehouse as wh
 from decklake.operators.staging import labelled_results, stage_decklists
-from decklake.session import checkpoint_dir
+from decklake.session import checkpoint_dir, keep
 
 WINDOW_DAYS = 28
 # A package of cards must be in this share of all lists.
@@ -243,24 +243,38 @@ def weakness_effect(docs: DataFrame, cards: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("total_match"), F.sum("won").alias("match_win"), F.avg("won").alias("win_rate")))
 
 
+def lists_with_copies(docs: DataFrame, cards: DataFrame) -> DataFrame:
+    """One row per tournament and player with a deck: ``deck`` and ``cards``, the copies of each card name.
+
+    One grouping of the lines gives both. Lines without a name or a count are skipped.
+    """
+    last = broadcast_if_small(wh.last_stage_cards(cards))
+    lines = stage_decklists(docs).withColumn("card_name", printed_name())
+    line = F.struct("card_name", F.col("card_count").cast("long").alias("copies"))
+    names = F.array_distinct("lines.card_name")
+    # Few lists have a card on several lines, so copies are added up for these only.
+    added = F.transform(names, lambda name: F.struct(name.alias("card_name"), F.aggregate(
+        F.filter("lines", lambda c: c["card_name"] == name), F.lit(0).cast("long"), lambda total, c: total + c["copies"]).alias("copies")))
+    return (lines.join(last, lines["card_url"] == last["full_url"], "left").groupBy("tournament_id", "player_id")
+            .agg(deck_name(F.collect_set("name")).alias("deck"), F.count("full_url").alias("_last"),
+                 F.collect_list(F.when(F.col("card_name").isNotNull() & F.col("card_count").isNotNull(), line)).alias("lines"))
+            .filter("_last > 0")
+            .select("tournament_id", "player_id", "deck", F.when(F.size(names) == F.size("lines"), F.col("lines")).otherwise(added).alias("cards")))
+
+
 def typical_decklists(docs: DataFrame, cards: DataFrame) -> DataFrame:
     """For each deck, the list played that differs least from all lists of the deck, card by card.
 
     Two lists differ by the sum of their differences in copies of each card. How
     far a number of copies is from all lists follows from how many lists
-    have each number, so no two lists are ever compared.
+    have each number, so no two lists are ever compared. What that is for the
+    most played decks goes to every task; only lists of rare decks are shuffled to it.
     """
-    checkpoint_dir(docs.sparkSession)
-    decks = wh.deck_cards(docs, cards).select("tournament_id", "player_id", "deck").checkpoint()
-    copies = (stage_decklists(docs).withColumn("card_name", printed_name()).where("card_name is not null and card_count is not null")
-              .groupBy("tournament_id", "player_id", "card_name").agg(F.sum("card_count").alias("copies")).alias("c"))
-    same = (F.col("d.tournament_id") == F.col("c.tournament_id")) & F.col("d.player_id").eqNullSafe(F.col("c.player_id"))
-    played = (decks.alias("d").join(copies, same)
-              .select("d.tournament_id", "d.player_id", "deck", "card_name", "copies").checkpoint())
-    sizes = decks.groupBy("deck").agg(F.count(F.lit(1)).alias("lists"))
-    counts = (played.groupBy("deck", "card_name", "copies").agg(F.count(F.lit(1)).alias("n"))
-              .groupBy("deck", "card_name").agg(F.collect_list(F.struct("copies", "n")).alias("counts"), F.sum("n").alias("having"))
-              .join(sizes, "deck"))
+    lists = keep(lists_with_copies(docs, cards))
+    sizes = lists.groupBy("deck").agg(F.count(F.lit(1)).alias("lists"))
+    counts = keep(lists.select("deck", F.inline("cards")).groupBy("deck", "card_name", "copies").agg(F.count(F.lit(1)).alias("n"))
+                  .groupBy("deck", "card_name").agg(F.collect_list(F.struct("copies", "n")).alias("counts"), F.sum("n").alias("having"))
+                  .join(sizes, "deck"))
 
     def distance(of: Column) -> Column:
         listed = F.aggregate("counts", F.lit(0).cast("long"), lambda total, c: total + c["n"] * F.abs(c["copies"] - of))
@@ -269,14 +283,22 @@ def typical_decklists(docs: DataFrame, cards: DataFrame) -> DataFrame:
     none = distance(F.lit(0).cast("long"))
     # What a list's distance to all others gains or loses by having these copies instead of none.
     change = counts.select("deck", "card_name", F.explode("counts.copies").alias("copies"), "counts", "having", "lists").select(
-        "deck", "card_name", "copies", (distance(F.col("copies")) - none).alias("change"))
-    without_any = counts.groupBy("deck").agg(F.sum(none).alias("without_any"))
-    changes = (played.join(broadcast_if_small(change), ["deck", "card_name", "copies"])
-               .groupBy("deck", "tournament_id", "player_id").agg(F.sum("change").alias("change")))
-    totals = (decks.alias("d").join(changes.alias("c"), same & (F.col("d.deck") == F.col("c.deck")), "left")
-              .select("d.deck", F.struct(F.coalesce("change", F.lit(0)).alias("change"), "d.tournament_id", "d.player_id").alias("of")))
-    best = (totals.groupBy("deck").agg(F.min("of").alias("of")).join(sizes, "deck").join(without_any, "deck")
-            .select("deck", "of.tournament_id", "of.player_id", "lists",
-                    ((F.col("without_any") + F.col("of.change")) / F.col("lists")).alias("avg_difference")).alias("d"))
-    return (best.join(played.alias("c"), same & (F.col("d.deck") == F.col("c.deck")))
-            .select("d.deck", "card_name", "copies", "d.tournament_id", "d.player_id", "lists", "avg_difference"))
+        "deck", "card_name", "copies", "lists", (distance(F.col("copies")) - none).alias("change"))
+    without_any = counts.groupBy("deck").agg(F.first("lists").alias("lists"), F.sum(none).alias("without_any"))
+    # At most a thousand decks have this share of all lists.
+    often = F.col("lists") * 1000 >= lists.count()
+    popular = F.broadcast(without_any.where(often).select("deck"))
+
+    def changes(of: str, table: DataFrame) -> DataFrame:
+        lines = lists.join(popular, "deck", of).select("deck", "tournament_id", "player_id", F.inline_outer("cards"))
+        return lines.join(table.drop("lists"), ["deck", "card_name", "copies"], "left").select("deck", "tournament_id", "player_id", "change")
+
+    totals = (changes("left_semi", broadcast_if_small(change.where(often))).unionByName(changes("left_anti", change.where(~often)))
+              .groupBy("deck", "tournament_id", "player_id").agg(F.coalesce(F.sum("change"), F.lit(0)).alias("change")))
+    best = keep(totals.groupBy("deck").agg(F.min(F.struct("change", "tournament_id", "player_id")).alias("of")).join(without_any, "deck")
+                .select("deck", "of.tournament_id", "of.player_id", "lists",
+                        ((F.col("without_any") + F.col("of.change")) / F.col("lists")).alias("avg_difference")))
+    same = ((F.col("d.deck") == F.col("c.deck")) & (F.col("d.tournament_id") == F.col("c.tournament_id"))
+            & F.col("d.player_id").eqNullSafe(F.col("c.player_id")))
+    return (lists.alias("c").join(broadcast_if_small(best).alias("d"), same)
+            .select("d.deck", F.inline("cards"), "d.tournament_id", "d.player_id", "lists", "avg_difference"))

@@ -145,3 +145,17 @@ def test_paths_grow_where_the_histories_lie(spark):
     following = np.array([[1, 2], [-1, -1], [-1, -1]])
     longer = dk._one_deck_longer(histories, following, np.array([1, 2]))
     assert {tuple(r) for r in longer.collect()} == {(1, 0, 1010), (1, 1, 1001), (2, 0, 1010)}
+
+
+def test_typical_lists_of_popular_and_rare_decks(spark):
+    # Made-up lists: (creature, copies of a trainer card on each of its lines). The second deck has under a thousandth of all lists.
+    lists = [("Aba", [1 + n % 3]) for n in range(3100)] + [("Bebe", [1]), ("Bebe", [1, 1]), ("Bebe", [4])]
+    line = "struct<type:string,url:string,name:string,count:int>"
+    players = [(f"p{n:04d}", [("Pokémon", name, f"{name} (A1-1)", 2), *[("Trainer", "t", "Tool", c) for c in copies]]) for n, (name, copies) in enumerate(lists)]
+    docs = spark.createDataFrame([(f"t{n:04d}", players[n:n + 100]) for n in range(0, len(players), 100)],
+                                 f"id string, players array<struct<id:string,decklist:array<{line}>>>")
+    cards = spark.createDataFrame([("Aba", "Aba", "Pokémon", ""), ("Bebe", "Bebe", "Pokémon", "")], "full_url string, name string, card_type string, evolves_from string")
+    got = {(r.deck, r.card_name): tuple(r)[2:] for r in dc.typical_decklists(docs, cards).collect()}
+    apart = pytest.approx(sum(abs(c[0] - 2) for name, c in lists if name == "Aba") / 3100)
+    assert got == {("Aba", "Aba"): (2, "t0000", "p0001", 3100, apart), ("Aba", "Tool"): (2, "t0000", "p0001", 3100, apart),
+                   ("Bebe", "Bebe"): (2, "t3100", "p3101", 3, 1.0), ("Bebe", "Tool"): (2, "t3100", "p3101", 3, 1.0)}

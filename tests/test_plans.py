@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from decklake.operators.deck_choices import lists_with_names
+from decklake.operators.deck_choices import lists_with_copies, lists_with_names
 from decklake.operators.extract import extract_decklists, extract_standings, read_pairings
 from decklake.plans import analytics_jobs as aj
 from decklake.plans import warehouse_jobs as wj
@@ -74,9 +74,10 @@ def test_set_adoption_counts_lines_where_they_are_read(spark):
     assert keys and all("week_start" in k for k in keys) and "tournament_id" not in plan
 
 
-def test_lists_and_decks_come_from_one_grouping(spark):
+@pytest.mark.parametrize("lists", [lists_with_names, lists_with_copies], ids=lambda f: f.__name__)
+def test_lists_and_decks_come_from_one_grouping(spark, lists):
     folder = data_dir("sf0.001")
-    plan = _plan(lists_with_names(wj.documents(spark, folder, ["players"]), wj.cards(spark, folder)))
+    plan = _plan(lists(wj.documents(spark, folder, ["players"]), wj.cards(spark, folder)))
     assert len(re.findall(r"hashpartitioning\(tournament_id#\d+, player_id#\d+, \d+\)", plan)) == 1
 
 
