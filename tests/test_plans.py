@@ -11,7 +11,9 @@ from decklake.operators.deck_choices import lists_with_copies, lists_with_names
 from decklake.operators.extract import extract_decklists, extract_standings, read_pairings
 from decklake.plans import analytics_jobs as aj
 from decklake.plans import warehouse_jobs as wj
-from decklake.sources.tables import latest_pages, read_pages
+from decklake.plans.warehouse_build import warehouse_tables
+from decklake.session import keep
+from decklake.sources.tables import latest_pages, read_catalog, read_pages
 from decklake.streaming.overdue import asked_pages
 from tests.helpers import data_dir
 
@@ -102,3 +104,19 @@ def test_extraction_reads_few_pages_at_a_time(spark):
 def test_collection_parses_each_page_once_and_few_at_a_time(spark, read):
     plan = _plan(read(read_pages(spark, data_dir("sf0.001"))))
     assert len(re.findall(r"^\(\d+\) BatchEvalPython", plan, re.M)) == 1 and "InPandas" not in plan
+
+
+def test_matches_are_numbered_before_they_are_spread(spark):
+    folder = data_dir("sf0.001")
+    results = warehouse_tables(wj.documents(spark, folder, aj.ALL_COLUMNS), read_catalog(spark, folder))["wrk_match_results"]
+    exchanges = re.findall(r"Exchange\nInput \[\d+\]: (.*)", _plan(results))
+    assert exchanges and not any("match_pos" in columns or "player_id" in columns for columns in exchanges)
+    ids = {r.match_id for r in results.select("match_id").distinct().collect()}
+    assert ids == {r.id for r in wj.stage_matches(spark, folder).join(results, F.col("id") == F.col("match_id"), "left_semi").collect()}
+
+
+def test_kept_lists_are_compressed_columns(spark):
+    lists = spark.createDataFrame([(["a", None], 1), ([], None), (None, 3)], "items array<string>, n int")
+    kept = keep(lists)
+    assert "Scan parquet" in _plan(kept) and kept.schema == lists.schema
+    assert sorted(map(str, kept.collect())) == sorted(map(str, lists.collect()))
