@@ -64,9 +64,8 @@ def card_packages(docs: DataFrame, least_share: float = PACKAGE_SHARE) -> DataFr
     losing a list, so a package is shown whole and not with all its parts.
     ``lift`` compares its share of the lists with the product of its cards' shares.
     """
-    checkpoint_dir(docs.sparkSession)
-    lists = (stage_decklists(docs).groupBy("tournament_id", "player_id").agg(F.collect_set(printed_name()).alias("items"))
-             .where(F.size("items") > 0).select("items").checkpoint())
+    lists = keep(stage_decklists(docs).groupBy("tournament_id", "player_id").agg(F.collect_set(printed_name()).alias("items"))
+                 .where(F.size("items") > 0).select("items"))
     total = lists.count()
     if not total:
         return docs.sparkSession.createDataFrame([], "cards string, size int, lists long, share double, lift double")
