@@ -58,13 +58,20 @@ class Fragment(NamedTuple):
 
 def make_fragment(a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray) -> Fragment:
     """The fragment of a stretch from the tokens that end in it and the byte offsets of these ends."""
-    ends = np.sort(np.concatenate([a_ends, b_ends]))
-    shared = ends[1:][ends[1:] == ends[:-1]]
+    size = max(a_ends.max(initial=0), b_ends.max(initial=0)) + 1
 
-    def cells(own: np.ndarray) -> np.ndarray:
-        return np.diff(np.searchsorted(own, shared, "right"), prepend=0, append=len(own)).astype("<u4")
+    def cells(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+        shared = np.flatnonzero(_marked(other, size)[own])
+        return np.diff(shared + 1, prepend=0, append=len(own)).astype("<u4")
 
-    return Fragment(a, b, cells(a_ends), cells(b_ends))
+    return Fragment(a, b, cells(a_ends, b_ends), cells(b_ends, a_ends))
+
+
+def _marked(places: np.ndarray, size: int) -> np.ndarray:
+    """Marks at the given places of a text; for texts of any length this beats sorting or searching them."""
+    marks = np.zeros(size, dtype=bool)
+    marks[places] = True
+    return marks
 
 
 def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,7 +97,7 @@ class TokenPair:
         self.b_bytes = [bytes([int(p[3:-1], 16)]) if self.second.is_byte(n) else p.replace("▁", " ").encode() for n, p in enumerate(pieces)]
         self.a_sizes, self.b_sizes = (np.array(list(map(len, t)), dtype=np.int64) for t in (self.a_bytes, self.b_bytes))
         numbers = range(max(len(self.a_bytes), len(self.b_bytes)))
-        self.comma, self.bar, self.semicolon = (np.array([f"{n}{mark}" for n in numbers], dtype=object) for mark in ",|;")
+        self.comma, self.bar, self.semicolon = (np.array([f"{n}{mark}" for n in numbers], dtype="S") for mark in ",|;")
 
     def fragment(self, text: str) -> Fragment | None:
         """The fragment of a text that begins with a space; None if either tokenizer's bytes differ from it."""
@@ -112,17 +119,20 @@ class TokenPair:
             return NO_TOKENS
         a, b = whole.a, whole.b
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
-        ends, _ = _distinct(np.concatenate([a_ends, b_ends]))
-        links = (a[np.searchsorted(a_ends, ends)].astype(np.int64) << 32) | b[np.searchsorted(b_ends, ends)]
+        in_a, in_b = _marked(a_ends, a_ends[-1] + 1), _marked(b_ends, a_ends[-1] + 1)
+        ends = np.flatnonzero(in_a | in_b)
+        # The token that reaches an end comes after all those that ended before.
+        links = (a[(np.cumsum(in_a) - in_a)[ends]].astype(np.int64) << 32) | b[(np.cumsum(in_b) - in_b)[ends]]
         pairs, times = _distinct(links)
         # The last cell is empty, as both tokenizers end with the text.
         a_upto, b_upto = np.cumsum(whole.a_cells[:-1], dtype=np.int64), np.cumsum(whole.b_cells[:-1], dtype=np.int64)
-        written = np.empty(len(a) + len(b), dtype=object)
+        written = np.empty(len(a) + len(b), dtype=self.comma.dtype)
         a_names, b_names = self.comma[a], self.comma[b]
         a_names[a_upto - 1], b_names[b_upto - 1] = self.bar[a[a_upto - 1]], self.semicolon[b[b_upto - 1]]
         written[np.arange(len(a)) + np.repeat(b_upto - whole.b_cells[:-1], whole.a_cells[:-1])] = a_names
         written[np.arange(len(b)) + np.repeat(a_upto, whole.b_cells[:-1])] = b_names
-        digest = hashlib.sha256("".join(written.tolist())[:-1].encode()).hexdigest()
+        # Shorter numbers are padded with zero bytes.
+        digest = hashlib.sha256(written.tobytes().translate(None, b"\0")[:-1]).hexdigest()
         return len(a), len(b), len(a_upto), len(ends), digest, pairs, times
 
 
